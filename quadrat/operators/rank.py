@@ -9,9 +9,27 @@ small table of per-slice counts supplies the offsets.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quadrat.session import checkpoint_root
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and read it back.
+
+    The range bounds of ``repartitionByRange`` come from a random sample, so
+    two evaluations of the same slicing can disagree.  Slice numbers and
+    their counts must come from one evaluation: the checkpoint fixes it, and
+    it survives the loss of executors, unlike a cache.
+    """
+    checkpoint_root(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
+
 
 def positions(df: DataFrame, by: list[str], order: list[Column | str], out: str = "pos",
               num_partitions: int | None = None) -> DataFrame:
@@ -26,7 +44,7 @@ def positions(df: DataFrame, by: list[str], order: list[Column | str], out: str
     keys = [F.col(b) for b in by] + order_cols
     sliced = df.repartitionByRange(n, *keys).withColumn("_slice", F.spark_partition_id())
     local = Window.partitionBy("_slice", *by).orderBy(*order_cols)
-    numbered = sliced.withColumn("_local", F.row_number().over(local))
+    numbered = materialize(sliced.withColumn("_local", F.row_number().over(local)))
     counts = numbered.groupBy("_slice", *by).agg(F.max("_local").alias("_cnt"))
     before = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
@@ -56,7 +74,7 @@ def _running_sum(df: DataFrame, pos: str, val: str, out: str) -> DataFrame:
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sliced = df.repartitionByRange(n, F.col(pos)).withColumn("_slice", F.spark_partition_id())
     w = Window.partitionBy("_slice").orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
-    local = sliced.withColumn("_run", F.sum(val).over(w))
+    local = materialize(sliced.withColumn("_run", F.sum(val).over(w)))
     totals = local.groupBy("_slice").agg(F.sum(val).alias("_tot"))
     before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offs = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(before), F.lit(0))).drop("_tot")

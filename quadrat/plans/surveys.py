@@ -425,3 +425,14 @@ SELECT bin, n,
   CASE WHEN sxx > 0 AND syy > 0 THEN 1 - (syy - sxy * sxy / sxx) / syy END AS r_squared
 FROM g
 """
+
+
+LOESS_POINTS = 50
+
+
+def loess_trend(spark: SparkSession, data_dir: str, points: int = LOESS_POINTS) -> DataFrame:
+    """Local quadratic trend (span 0.75, tricube weights) of log abundance on summer temperature."""
+    from quadrat.operators.smoothers import loess_grid
+
+    rows = loess_grid(survey_frame(spark, data_dir), "mean_summer_temp", "y", points)
+    return small_frame(spark, rows, "point int, x double, fit double")

@@ -436,3 +436,19 @@ def loess_trend(spark: SparkSession, data_dir: str, points: int = LOESS_POINTS)
 
     rows = loess_grid(survey_frame(spark, data_dir), "mean_summer_temp", "y", points)
     return small_frame(spark, rows, "point int, x double, fit double")
+
+
+SURVEY_KEY = ["survey_id"]
+
+
+def survey_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the survey uploads into the keyed survey table; a rerun leaves the table unchanged.
+
+    The target lives under the session's shared folder unless ``target`` is given.
+    """
+    from quadrat.operators.upsert import merge_keyed
+    from quadrat.session import shared_path
+
+    target = target or shared_path(spark, "surveys")
+    uploads = load_table(spark, data_dir, "abundance_surveys")
+    return merge_keyed(spark, target, uploads, SURVEY_KEY)

@@ -193,7 +193,7 @@ def factor_level_codes(spark: SparkSession, data_dir: str) -> DataFrame:
                          "specimens")
 
 
-# Reference SQL (DuckDB) for the jobs above, over views named like the tables.
+# DuckDB SQL stating what the jobs above return, over views named like the tables; the tests compare the two.
 
 VALID_SPECIMENS_CTE = r"""
 site_keys AS (

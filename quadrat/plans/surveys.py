@@ -358,7 +358,7 @@ def ols_cell_means(spark: SparkSession, data_dir: str) -> DataFrame:
                        "ci_low double, ci_high double")
 
 
-# Reference SQL (DuckDB) for the summaries above.
+# DuckDB SQL stating what the summaries above return; the tests compare the two.
 
 SURVEYS_CTE = """
 surveys AS (SELECT DISTINCT ON (survey_id) * FROM abundance_surveys)

@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run by DuckDB over the same Parquet files."""
+"""Compare a Spark result with DuckDB SQL run over the same Parquet files."""
 
 import glob
 import math

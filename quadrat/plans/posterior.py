@@ -72,7 +72,8 @@ def effective_sample_size(spark: SparkSession, data_dir: str, batch: int = LAG_B
 
     Autocorrelations come from the variogram, a batch of lags per pass; a
     group leaves the loop as soon as its truncation lag is found, so the number
-    of passes follows the most autocorrelated chain, not the chain length.
+    of passes follows the most autocorrelated chain, not the chain length;
+    the batch doubles each pass, so a chain needing T lags costs log2(T) passes.
     """
     trunc = chain_positions(clean_draws(spark, data_dir), KEYS).persist(StorageLevel.MEMORY_AND_DISK)
     mom = chain_moments(trunc, KEYS).persist(StorageLevel.MEMORY_AND_DISK)
@@ -88,11 +89,13 @@ def effective_sample_size(spark: SparkSession, data_dir: str, batch: int = LAG_B
         last = start + batch  # first lag of the next batch
         # one small row per open group; kept in memory, recomputable from its lineage
         step = _batch_step(vario, open_groups, last).persist(StorageLevel.MEMORY_AND_DISK)
+        still_open = step.where(~F.col("_done")).count()  # materialises the whole step once
         finished.append(step.where("_done").drop("_done"))
         open_groups = step.where(~F.col("_done")).drop("_done")
-        if open_groups.isEmpty():
+        if still_open == 0:
             break
         start = last
+        batch *= 2  # groups still open are strongly autocorrelated: take longer strides of lags
     finished.append(open_groups)
     done = finished[0]
     for f in finished[1:]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quadrat.functions import distributions as D
 from quadrat.functions.columns import inv_logit
 from quadrat.operators.glm import glm, glm_batch
-from quadrat.operators.rank import mid_ranks
+from quadrat.operators.rank import positions
 from quadrat.operators.spatial import correlogram, standardize_population
 from quadrat.plans.common import small_frame
 from quadrat.sources.tables import load_table
@@ -162,13 +162,20 @@ def plot_binned_map(spark: SparkSession, data_dir: str, cell: float = MAP_CELL)
 
 
 def plot_spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spearman correlations (Pearson on mid-ranks) among the plot covariates, flagged above 0.5."""
-    ranked = plots(spark, data_dir).select("plot_id", *SPEARMAN_COLUMNS).dropna(subset=SPEARMAN_COLUMNS)
-    ranked = ranked.persist(StorageLevel.MEMORY_AND_DISK)
-    for c in SPEARMAN_COLUMNS:
-        ranked = mid_ranks(ranked, c, f"r_{c}")
+    """Spearman correlations (Pearson on mid-ranks) among the plot covariates, flagged above 0.5.
+
+    All five columns are ranked in one distributed rank of the long table
+    (column, value); a value's mid-rank is the mean of its first and last
+    positions.
+    """
+    wide = plots(spark, data_dir).select("plot_id", *SPEARMAN_COLUMNS).dropna(subset=SPEARMAN_COLUMNS)
+    long = wide.unpivot(["plot_id"], SPEARMAN_COLUMNS, "var", "value")
+    ranked = positions(long, ["var"], [F.col("value"), F.col("plot_id")], "_pos")
+    mid = ranked.groupBy("var", "value").agg(((F.min("_pos") + F.max("_pos")) / 2.0).alias("_rank"))
+    ranks = ranked.join(mid, ["var", "value"]).groupBy("plot_id").pivot("var", SPEARMAN_COLUMNS).agg(
+        F.first("_rank"))
     pairs = [(a, b) for a in SPEARMAN_COLUMNS for b in SPEARMAN_COLUMNS]
-    row = ranked.agg(*[F.corr(f"r_{a}", f"r_{b}").alias(f"{a}|{b}") for a, b in pairs if a < b]).first()
+    row = ranks.agg(*[F.corr(a, b).alias(f"{a}|{b}") for a, b in pairs if a < b]).first()
     out = []
     for a, b in pairs:
         rho = 1.0 if a == b else row[f"{min(a, b)}|{max(a, b)}"]

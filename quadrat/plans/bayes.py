@@ -11,7 +11,11 @@ Instead of a Markov chain, each posterior is integrated numerically:
   to fixed precision), so the posterior is evaluated on a 2-D grid around its
   mode.
 
-Both give posterior means, sds and quantiles without sampling noise.
+* random-intercept linear model: given the two sds the coefficients are
+  Gaussian, and the sds' posterior needs only per-site sums, integrated on a
+  2-D grid.
+
+All give posterior means, sds and quantiles without sampling noise.
 """
 
 from __future__ import annotations
@@ -157,3 +161,98 @@ def bayes_poisson(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.append(dict(parameter=name, mean=mean, sd=sd, q025=_grid_quantile(vals, marg, PROBS[0]),
                          q975=_grid_quantile(vals, marg, PROBS[1])))
     return small_frame(spark, rows, "parameter string, mean double, sd double, q025 double, q975 double")
+
+
+SD_RATE = 0.1
+HIER_GRID = 81
+
+
+def _norm_cdf_vec(x: np.ndarray) -> np.ndarray:
+    return 0.5 * (1.0 + np.frompyfunc(math.erf, 1, 1)(x / math.sqrt(2.0)).astype(float))
+
+
+def _mixture_quantile_vec(means: np.ndarray, sds: np.ndarray, w: np.ndarray, p: float) -> float:
+    lo, hi = float((means - 10 * sds).min()), float((means + 10 * sds).max())
+    for _ in range(80):
+        mid = (lo + hi) / 2
+        cdf = float(w @ _norm_cdf_vec((mid - means) / sds))
+        lo, hi = (mid, hi) if cdf < p else (lo, mid)
+    return (lo + hi) / 2
+
+
+def hierarchical_terms(stats, log_su: float, log_se: float):
+    """Log posterior of (log sd_site, log sd_resid) up to a constant, with the conditional mean and
+    covariance of (b0, b1), from per-site arrays (n, sum x, sum x^2, sum y, sum xy, sum y^2)."""
+    n, sx, sxx, sy, sxy, syy = stats
+    xtx = np.array([[n.sum(), sx.sum()], [sx.sum(), sxx.sum()]])
+    xty = np.array([sy.sum(), sxy.sum()])
+    one_x = np.stack([n, sx], -1)
+    su2, se2 = math.exp(2 * log_su), math.exp(2 * log_se)
+    lam = su2 / se2
+    shrink = lam / (1.0 + n * lam)
+    xvx = (xtx - np.einsum("g,gi,gj->ij", shrink, one_x, one_x)) / se2
+    xvy = (xty - np.einsum("g,gi,g->i", shrink, one_x, sy)) / se2
+    yvy = (syy.sum() - (shrink * sy * sy).sum()) / se2
+    cov = np.linalg.inv(xvx + np.eye(2) / PRIOR_VAR)
+    mean = cov @ xvy
+    logdet = float((n * math.log(se2) + np.log1p(n * lam)).sum()) + np.linalg.slogdet(np.eye(2) + PRIOR_VAR * xvx)[1]
+    quad = yvy - xvy @ mean
+    prior = -SD_RATE * (math.exp(log_su) + math.exp(log_se)) + log_su + log_se  # with log-scale Jacobians
+    return -0.5 * (logdet + quad) + prior, mean, cov
+
+
+def bayes_hierarchical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posterior of log abundance on annual temperature with a site intercept.
+
+    y = b0 + b1 temp + u_site + e; b ~ N(0, 100); the site and residual sds have
+    Gamma(1, 0.1) priors.  Given the two sds the coefficients are Gaussian, and
+    the sds' posterior needs only per-site n and sums of x, x^2, y, xy, y^2 (one
+    row per site), so it is integrated on a grid; coefficient marginals are
+    mixtures of normals over that grid.
+    """
+    s = distinct_surveys(spark, data_dir).dropna(subset=["mean_annual_temp"])
+    x = F.col("mean_annual_temp").cast("double")
+    y = F.log1p(F.col("observed_abundance").cast("double"))
+    rows = s.groupBy("site_id").agg(F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(x * x).alias("sxx"),
+                                    F.sum(y).alias("sy"), F.sum(x * y).alias("sxy"), F.sum(y * y).alias("syy")).collect()
+    n, sx, sxx, sy, sxy, syy = (np.array([r[k] for r in rows], dtype=float)
+                                for k in ("n", "sx", "sxx", "sy", "sxy", "syy"))
+    stats = (n, sx, sxx, sy, sxy, syy)
+
+    def pieces(log_su, log_se):
+        return hierarchical_terms(stats, log_su, log_se)
+
+    def lp(a, b):
+        return pieces(a, b)[0]
+
+    su, se = 0.0, 0.0
+    for _ in range(30):
+        su = _golden_max(lambda t: lp(t, se), -12.0, 6.0)
+        se = _golden_max(lambda t: lp(su, t), -12.0, 6.0)
+    h = 1e-3
+    cu = (lp(su + h, se) - 2 * lp(su, se) + lp(su - h, se)) / h ** 2
+    ce = (lp(su, se + h) - 2 * lp(su, se) + lp(su, se - h)) / h ** 2
+    du, de = 1 / math.sqrt(max(-cu, 1e-12)), 1 / math.sqrt(max(-ce, 1e-12))
+    gu = np.linspace(su - SPAN * du, su + SPAN * du, HIER_GRID)
+    ge = np.linspace(se - SPAN * de, se + SPAN * de, HIER_GRID)
+    cells = [(a, b, *pieces(a, b)) for a in gu for b in ge]
+    logw = np.array([c[2] for c in cells])
+    w = np.exp(logw - logw.max())
+    w /= w.sum()
+    keep = w > 1e-12 * w.max()
+    w_k = w[keep] / w[keep].sum()
+    means = np.array([c[3] for c in cells])[keep]
+    covs = np.array([c[4] for c in cells])[keep]
+    out = []
+    for j, name in enumerate(["b0", "b1"]):
+        m, v = means[:, j], covs[:, j, j]
+        mean = float(w_k @ m)
+        out.append(dict(parameter=name, mean=mean, sd=math.sqrt(float(w_k @ (v + m * m)) - mean * mean),
+                        q025=_mixture_quantile_vec(m, np.sqrt(v), w_k, PROBS[0]),
+                        q975=_mixture_quantile_vec(m, np.sqrt(v), w_k, PROBS[1])))
+    grid_w = w.reshape(HIER_GRID, HIER_GRID)
+    for name, vals, marg in (("sd_site", np.exp(gu), grid_w.sum(axis=1)), ("sd_resid", np.exp(ge), grid_w.sum(axis=0))):
+        mean = float(marg @ vals)
+        out.append(dict(parameter=name, mean=mean, sd=math.sqrt(float(marg @ (vals * vals)) - mean * mean),
+                        q025=_grid_quantile(vals, marg, PROBS[0]), q975=_grid_quantile(vals, marg, PROBS[1])))
+    return small_frame(spark, out, "parameter string, mean double, sd double, q025 double, q975 double")

@@ -187,6 +187,29 @@ def zero_inflation_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, [row], "observed_zeros bigint, expected_zeros double, ratio double, p_value double")
 
 
+def dispersion_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed spread of the counts around the Poisson fit against the spread the fit implies.
+
+    Counts simulated from the fitted model would give sum (y* - mu)^2 with mean
+    sum mu and variance sum (mu + 2 mu^2) (Poisson central moments), so the
+    observed sum is compared with that distribution in normal form, which is
+    what simulation converges to for many surveys.  ratio > 1 means
+    overdispersion; the p-value is two-sided.
+    """
+    frame, fit = fit_abundance_poisson(spark, data_dir)
+    mu = fit.mu_col()
+    y = F.col(RESPONSE).cast("double")
+    r = frame.agg(F.sum((y - mu) * (y - mu)).alias("obs"), F.sum(mu).alias("m"),
+                  F.sum(mu + 2.0 * mu * mu).alias("v"), F.count(F.lit(1)).alias("n")).first()
+    frame.unpersist()
+    z = (r["obs"] - r["m"]) / math.sqrt(r["v"]) if r["v"] > 0 else 0.0
+    p = min(1.0, 2.0 * min(D.norm_cdf(z), 1.0 - D.norm_cdf(z)))
+    row = dict(n=r["n"], observed=r["obs"], expected=r["m"], ratio=r["obs"] / r["m"] if r["m"] > 0 else None,
+               z_value=z, p_value=p)
+    return small_frame(spark, [row], "n bigint, observed double, expected double, ratio double, z_value double, "
+                       "p_value double")
+
+
 def residuals_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-region KS distance of the quantile residuals, and a Levene test across regions."""
     res, _ = quantile_residual_frame(spark, data_dir)

@@ -65,3 +65,26 @@ def test_poisson_posterior_against_importance_sampling(spark, sf_small):
         assert rows[name].sd == pytest.approx(sd[j], rel=0.05)
         r = rows[name]
         assert r.q025 < r.mean < r.q975
+
+
+def test_hierarchical_marginal_matches_dense_covariance(spark, sf_small):
+    s = distinct_surveys(spark, sf_small).dropna(subset=["mean_annual_temp"]).toPandas()
+    x = np.column_stack([np.ones(len(s)), s["mean_annual_temp"].to_numpy()])
+    y = np.log1p(s["observed_abundance"].to_numpy(float))
+    g = s["site_id"].to_numpy()
+    sites = np.unique(g)
+    stats = tuple(np.array(v) for v in zip(*[
+        (m.sum(), x[m, 1].sum(), (x[m, 1] ** 2).sum(), y[m].sum(), (x[m, 1] * y[m]).sum(), (y[m] ** 2).sum())
+        for m in (g == k for k in sites)]))
+    z = (g[:, None] == sites[None, :]).astype(float)
+    values = []
+    for su, se in [(0.4, 0.7), (0.1, 1.0), (1.0, 0.5)]:
+        cov = se ** 2 * np.eye(len(y)) + su ** 2 * z @ z.T + B.PRIOR_VAR * x @ x.T
+        dense = -0.5 * (np.linalg.slogdet(cov)[1] + y @ np.linalg.solve(cov, y))
+        dense += -B.SD_RATE * (su + se) + math.log(su) + math.log(se)
+        got = B.hierarchical_terms(stats, math.log(su), math.log(se))[0]
+        values.append(got - dense)
+    assert max(values) - min(values) < 1e-6
+    rows = {r.parameter: r for r in B.bayes_hierarchical(spark, sf_small).collect()}
+    assert rows["sd_site"].q025 < rows["sd_site"].mean < rows["sd_site"].q975
+    assert rows["b1"].q025 < rows["b1"].mean < rows["b1"].q975

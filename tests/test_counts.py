@@ -108,3 +108,17 @@ def test_deviance_table_is_nested(spark, sf_small):
     full = {r["term"]: r for r in C.abundance_poisson_glm(spark, sf_small).collect()}
     assert devs[-1] == pytest.approx(full["(Intercept)"]["residual_deviance"], rel=1e-8)
     assert devs[0] == pytest.approx(full["(Intercept)"]["null_deviance"], rel=1e-8)
+
+
+def test_dispersion_test_against_simulation(spark, sf_small, frame_pd):
+    x = np.column_stack([np.ones(len(frame_pd))] + [frame_pd[c].to_numpy(float) for c in S.COVARIATES])
+    y = frame_pd["observed_abundance"].to_numpy(float)
+    _, _, mu = numpy_poisson(x, y)
+    rng = np.random.default_rng(5)
+    sims = ((rng.poisson(mu, size=(4000, len(mu))) - mu) ** 2).sum(axis=1)
+    r = C.dispersion_test(spark, sf_small).first()
+    assert r.observed == pytest.approx(((y - mu) ** 2).sum(), rel=1e-6)
+    assert r.expected == pytest.approx(sims.mean(), rel=0.02)
+    assert r.ratio > 1.0
+    assert r.p_value == pytest.approx(min(1.0, 2 * min((sims >= r.observed).mean(), (sims <= r.observed).mean())),
+                                      abs=0.02)

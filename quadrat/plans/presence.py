@@ -217,3 +217,22 @@ SELECT CAST(greatest(1, ceil(d / 500)) AS INTEGER) AS bin, count(*) AS pairs, av
        avg(zz) AS correlation
 FROM p WHERE d <= 10000 GROUP BY ALL
 """
+
+
+def presence_gam_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Binomial additive model of presence on a P-spline of primary habitat share.
+
+    One row per point of a 100-point grid over the observed range: the fitted
+    probability and its standard error (from the link scale); repeated on every
+    row, the effective degrees of freedom, deviance explained, AIC, the chosen
+    smoothing parameter and convergence.
+    """
+    from quadrat.operators.splines import binomial_pspline, smooth_curve
+
+    fit = binomial_pspline(plots(spark, data_dir), "presence", "pprim_ssite")
+    rows = smooth_curve(fit)
+    for r in rows:
+        r.update(edf=fit.edf, deviance_explained=fit.deviance_explained, aic=fit.aic, smoothing=fit.lam,
+                 converged=fit.converged)
+    return small_frame(spark, rows, "point int, x double, probability double, std_error double, edf double, "
+                       "deviance_explained double, aic double, smoothing double, converged boolean")

@@ -37,11 +37,21 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
 
 
 def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
-    """Settings this package is tuned for: AQE with skew handling, UTC, Arrow."""
+    """Settings this package is tuned for: AQE with skew handling, UTC, Arrow, RocksDB streaming state.
+
+    The streaming ingest keeps one dedup key per specimen, so its state grows
+    with the table; RocksDB keeps it on local disk with changelog checkpoints
+    instead of in executor memory.
+    """
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",

@@ -27,25 +27,32 @@ STATISTICS = ("words", "word_length", "distinct_share", "capital_share", "symbol
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
-    """Add the columns named in ``STATISTICS``, from ``text`` alone; a null text counts as empty."""
+    """Add the columns named in ``STATISTICS``, from ``text`` alone; a null text counts as empty.
+
+    They come out of a generator, so that a later filter on a score built from them does not
+    compute them anew for every rule.
+    """
     left = lambda pattern: F.length("_t") - F.length(F.regexp_replace("_t", pattern, ""))
-    per_word = lambda c: c / F.greatest(F.col("words"), F.lit(1.0))
+    words = F.size("_words").cast("double")
+    per_word = lambda c: c / F.greatest(words, F.lit(1.0))
+    lines = F.greatest(F.size("_lines"), F.lit(1))
+    values = {
+        "words": words,
+        "word_length": per_word(F.length("_t")),
+        "distinct_share": per_word(F.size(F.array_distinct("_words"))),
+        "capital_share": per_word(left(r"\p{Lu}+")),
+        "symbol_share": per_word(left("[#*$%&|<>@^~=_{}]+")),
+        "mark_share": per_word(left("[!?]+")),
+        "digit_share": per_word(left("[0-9]+")),
+        "end_share": per_word(left("[.,;:]+")),
+        "dup_line_share": 1 - F.size(F.array_distinct("_lines")) / lines,
+        "line_words": words / lines,
+    }
     return (
         docs.withColumn("_t", F.coalesce("text", F.lit("")))
         .withColumn("_words", F.expr(rf"array_remove(split(_t, r'[{_BLANKS}]+'), '')"))
         .withColumn("_lines", F.array_remove(F.split("_t", r"\n"), ""))
-        .withColumn("words", F.size("_words").cast("double"))
-        .withColumns({
-            "word_length": per_word(F.length("_t")),
-            "distinct_share": per_word(F.size(F.array_distinct("_words"))),
-            "capital_share": per_word(left(r"\p{Lu}+")),
-            "symbol_share": per_word(left("[#*$%&|<>@^~=_{}]+")),
-            "mark_share": per_word(left("[!?]+")),
-            "digit_share": per_word(left("[0-9]+")),
-            "end_share": per_word(left("[.,;:]+")),
-            "dup_line_share": 1 - F.size(F.array_distinct("_lines")) / F.greatest(F.size("_lines"), F.lit(1)),
-            "line_words": F.col("words") / F.greatest(F.size("_lines"), F.lit(1)),
-        }).drop("_t", "_words", "_lines"))
+        .select(*docs.columns, F.inline(F.array(F.struct(*[values[c].alias(c) for c in STATISTICS])))))
 
 
 def tree_rules(tree: str, names: tuple[str, ...]) -> set[Rule]:

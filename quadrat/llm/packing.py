@@ -126,8 +126,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, shard_ro
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = _WHOLE + (TaskContext.get().partitionId() << _SHARD_BITS)
         for batch in batches:
-            for at in range(0, len(batch), 2000):
-                part = batch.slice(at, 2000)
+            for at in range(0, len(batch), 4000):
+                part = batch.slice(at, 4000)
                 ids, offsets = word_tokens(tokenizer).encode(part.column("text"))
                 rows = []
                 for doc_id, a, b in zip(part.column("doc_id").to_pylist(), offsets, offsets[1:]):

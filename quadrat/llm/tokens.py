@@ -32,38 +32,32 @@ class WordTokens:
     """Encodes texts word by word, each distinct word once.
 
     Right only for tokenizers that drop white space before merging, so that no
-    token depends on what lies beyond it.  The words seen so far are kept, up to
-    ``most_words``; then the table starts anew.
+    token depends on what lies beyond it.  The first ``most_words`` words are kept, which
+    holds the frequent ones; further words are encoded once for each call.
     """
 
-    def __init__(self, path: str, most_words: int = 1_500_000):
+    def __init__(self, path: str, most_words: int = 500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most_words = Tokenizer.from_file(path), most_words
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._reset()
-
-    def _reset(self) -> None:
         self.rows: dict[str, int] = {}
         self.ids, self.starts = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64)
-        self.used = 0
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[str], n: int) -> None:
+        """Write the ids of ``words`` into the table from row ``n`` on."""
         for at in range(0, len(words), 20_000):
             part = words[at:at + 20_000]
             found = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
-            n = len(self.rows)
-            while self.used + len(flat) > len(self.ids):
+            upto = self.starts[n] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+            while upto[-1] > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
             while n + len(part) + 1 > len(self.starts):
                 self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-            self.ids[self.used:self.used + len(flat)] = flat
-            self.starts[n + 1:n + 1 + len(part)] = self.used + np.cumsum(sizes)
-            self.used += len(flat)
-            self.rows.update(zip(part, range(n, n + len(part))))
+            self.ids[self.starts[n]:upto[-1]] = np.fromiter(chain.from_iterable(found), np.uint32)
+            self.starts[n + 1:n + 1 + len(part)] = upto
+            n += len(part)
 
     def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For every word its row in the table, and the word offsets of the texts."""
@@ -73,10 +67,13 @@ class WordTokens:
             lists.offsets.to_numpy() - lists.offsets[0].as_py()]
         coded = lists.flatten().filter(filled).dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self.rows) + len(distinct) > self.most_words:
-            self._reset()
-        self._learn([w for w in distinct if w not in self.rows])
-        rows = np.fromiter(map(self.rows.__getitem__, distinct), np.int64, len(distinct))
+        kept = len(self.rows)
+        rows = np.fromiter((self.rows.get(w, -1) for w in distinct), np.int64, len(distinct))
+        new = np.flatnonzero(rows < 0)
+        words = [distinct[k] for k in new]
+        self._learn(words, kept)
+        rows[new] = np.arange(kept, kept + len(new))
+        self.rows.update(zip(words[:max(0, self.most_words - kept)], range(kept, self.most_words)))
         return rows[coded.indices.to_numpy()] if len(distinct) else np.zeros(0, np.int64), offsets
 
     def counts(self, texts: pa.Array) -> np.ndarray:

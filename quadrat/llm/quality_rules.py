@@ -146,7 +146,7 @@ def apply_quality_rules(docs: DataFrame, min_words: int = 10, max_repeat_share:
     inside = F.lit(True)
     for c in SHARES:
         inside = inside & F.col(c).between(F.col(f"{c}_low"), F.col(f"{c}_high"))
-    failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") / F.col("n_words") > max_repeat_share)
+    failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") / F.nullif("n_words", F.lit(0)) > max_repeat_share)
     # The base rule covers the texts themselves, so limits are learnt from those that pass it.
     limits = adaptive_limits(shares.where(~failed), min_rows, spread)
     return (shares.join(limits, ["lang", "source"], "left")

@@ -147,6 +147,8 @@ def _repeated_starts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     same = (hashes[order][1:] == hashes[order][:-1]) & (keys[order][1:] == keys[order][:-1])
     twice = np.zeros(len(order), bool)
     twice[order[1:][same]] = twice[order[:-1][same]] = True
+    if not twice.any():
+        return
     row, places = row[twice], places[twice]
     new = np.ones(len(row), bool)
     new[1:] = (row[1:] != row[:-1]) | (places[1:] != places[:-1] + 1)

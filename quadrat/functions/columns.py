@@ -49,22 +49,24 @@ def poisson_log_pmf(y, mu) -> Column:
 def poisson_cdf(y, mu) -> Column:
     """P(Y <= y) for Y ~ Poisson(mu), NULL for y < 0 -> 0.
 
-    Sums the probability mass from max(0, mu - 12 sqrt(mu) - 12) to y in log
-    space; mass below that start is under 1e-30.  Beyond mu + 40 sqrt(mu) + 40
-    the tail is treated as complete.
+    Up to the mean it sums the mass from max(0, mu - 12 sqrt(mu) - 12) to y in log
+    space; mass below that start is under 1e-30.  Above the mean it is one minus the
+    mass from y + 1 to mu + 40 sqrt(mu) + 40, so that it reaches 1 only where the
+    upper tail is below double precision.
     """
     y = _c(y).cast("long")
     mu = _c(mu).cast("double")
+    upper = y.cast("double") > mu
     start = F.greatest(F.lit(0), F.floor(mu - 12.0 * F.sqrt(mu) - 12.0).cast("long"))
-    stop = F.least(y, F.ceil(mu + 40.0 * F.sqrt(mu) + 40.0).cast("long"))
+    end = F.ceil(mu + 40.0 * F.sqrt(mu) + 40.0).cast("long")
+    first, last = F.when(upper, y + 1).otherwise(start), F.when(upper, end).otherwise(y)
     log_mu = F.log(mu)
     terms = F.aggregate(
-        F.sequence(start, stop),
+        F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>")),
         F.lit(0.0),
         lambda acc, k: acc + F.exp(k.cast("double") * log_mu - mu - log_factorial(k)),
     )
-    cdf = F.when(y < 0, F.lit(0.0)).when(start > y, F.lit(0.0)).when(
-        y > stop, F.lit(1.0)).otherwise(F.least(F.lit(1.0), terms))
+    cdf = F.when(y < 0, F.lit(0.0)).when(upper, F.lit(1.0) - terms).otherwise(F.least(F.lit(1.0), terms))
     return F.when(mu <= 0, F.when(y >= 0, F.lit(1.0)).otherwise(F.lit(0.0))).otherwise(cdf)
 
 

@@ -93,6 +93,27 @@ def bootstrap(freq: DataFrame, by: list[str], value: str, stat: str, replicates:
     return chunked(freq, replicates, chunk).groupBy(*by, "chunk").applyInPandas(draw, schema)
 
 
+def draw_counts(rng: np.random.Generator, counts: np.ndarray, take: int, size: int) -> np.ndarray:
+    """How many of ``take`` rows drawn without replacement have each value; one row per replicate.
+
+    NumPy's own draw ends at 10**9 rows.  Beyond, every row is taken independently with
+    the right chance, and the few rows too many or too few are then drawn singly.
+    """
+    total = int(counts.sum())
+    if total < 10 ** 9:
+        return rng.multivariate_hypergeometric(counts, take, size=size)
+    out = rng.binomial(counts, take / total, size=(size, len(counts)))
+    for row in out:
+        spare = int(row.sum()) - take
+        pool = row if spare > 0 else counts - row
+        places = np.zeros(0, np.int64)
+        while len(places) < abs(spare):
+            places = np.union1d(places, rng.integers(0, int(pool.sum()), abs(spare) - len(places)))
+        moved = np.bincount(np.searchsorted(np.cumsum(pool), places, side="right"), minlength=len(counts))
+        row -= np.sign(spare) * moved
+    return out
+
+
 def permutation_differences(freq: DataFrame, n_a: int, replicates: int, seed: int, chunk: int = CHUNK) -> DataFrame:
     """(replicate, stat): mean of a random n_a-subset minus mean of the rest, pooled values in ``freq``.
 
@@ -109,7 +130,7 @@ def permutation_differences(freq: DataFrame, n_a: int, replicates: int, seed: in
         size = min(chunk, replicates - c * chunk)
         rng = np.random.default_rng(stable_seed(seed, c))
         n = int(counts.sum())
-        taken = rng.multivariate_hypergeometric(counts, n_a, size=size)
+        taken = draw_counts(rng, counts, n_a, size)
         sum_a = taken @ values
         total = float(counts @ values)
         diff = sum_a / n_a - (total - sum_a) / (n - n_a)
@@ -148,7 +169,7 @@ def compound_totals(k_freq: DataFrame, load_freq: DataFrame, replicates: int, se
             take = int(min(max(kk, 0), n_loads))
             if take == 0:
                 continue
-            drawn = rng.multivariate_hypergeometric(lc, take, size=len(rows))
+            drawn = draw_counts(rng, lc, take, len(rows))
             total[rows] = drawn @ lv
         return pd.DataFrame({"replicate": np.arange(c * chunk, c * chunk + size, dtype=np.int64),
                              "k": k.astype(np.int64), "total": total})

@@ -18,19 +18,24 @@ from pyspark.sql import functions as F
 VERSION_PREFIX = "v"
 
 
-def _versions(path: str) -> list[int]:
-    if not os.path.isdir(path):
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """The complete versions below ``path``, a local path or the URI of any store that Spark can write."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not store.exists(folder):
         return []
     out = []
-    for name in os.listdir(path):
-        if name.startswith(VERSION_PREFIX) and os.path.exists(os.path.join(path, name, "_SUCCESS")):
+    for entry in store.listStatus(folder):
+        name = entry.getPath().getName()
+        complete = spark._jvm.org.apache.hadoop.fs.Path(entry.getPath(), "_SUCCESS")
+        if name.startswith(VERSION_PREFIX) and store.exists(complete):
             out.append(int(name[len(VERSION_PREFIX):]))
     return sorted(out)
 
 
 def current_version(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest complete version of the table at ``path``, or None before the first merge."""
-    versions = _versions(path)
+    versions = _versions(spark, path)
     if not versions:
         return None
     return spark.read.parquet(os.path.join(path, f"{VERSION_PREFIX}{versions[-1]:06d}"))
@@ -49,7 +54,7 @@ def merge_keyed(spark: SparkSession, path: str, batch: DataFrame, key: list[str]
     others = [c for c in cols if c not in key]
     best = F.min(F.struct(*[F.col(f"`{c}`") for c in others])).alias("_row")
     merged = rows.groupBy(*key).agg(best).select(*key, *[F.col(f"_row.`{c}`").alias(c) for c in others]).select(*cols)
-    versions = _versions(path)
+    versions = _versions(spark, path)
     nxt = (versions[-1] + 1) if versions else 1
     out = os.path.join(path, f"{VERSION_PREFIX}{nxt:06d}")
     merged.repartition(*key).write.mode("overwrite").parquet(out)

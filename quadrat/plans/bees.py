@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quadrat.functions.columns import clean_label, clean_text
 from quadrat.operators.linear import ols
 from quadrat.plans.common import small_frame
-from quadrat.session import shared_path
+from quadrat.session import run_path
 from quadrat.sources.tables import load_table
 
 SPECIMEN_COLUMNS = ["specimen_id", "site_id", "collected_on", "genus_species", "sex", "method",
@@ -101,7 +101,7 @@ def ingest_bee_specimens(spark: SparkSession, data_dir: str, out_dir: str | None
     The tables go to ``out_dir``, by default a folder under the session's
     checkpoint folder.
     """
-    out_dir = out_dir or shared_path(spark, "bee_specimens_ingest")
+    out_dir = out_dir or run_path(spark, "bee_specimens_ingest")
     clean_path, _ = ingest_specimens(load_table(spark, data_dir, "bee_specimens"),
                                      load_table(spark, data_dir, "field_sites"), out_dir)
     return spark.read.parquet(clean_path).select(*SPECIMEN_COLUMNS)

@@ -61,10 +61,10 @@ def lmm_site_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     boundary = (d[0, 0] < BOUNDARY_TOL * fit.sigma2 or d[1, 1] < BOUNDARY_TOL * fit.sigma2
                 or (corr is not None and abs(corr) > 1 - BOUNDARY_TOL))
     rows = [dict(kind="fixed", term=t, estimate=beta[i], std_error=math.sqrt(cov[i, i])) for i, t in enumerate(TERMS)]
-    rows += [dict(kind="variance", term="site_intercept", estimate=float(d[0, 0])),
-             dict(kind="variance", term="site_slope", estimate=float(d[1, 1])),
+    rows += [dict(kind="variance", term="intercept", estimate=float(d[0, 0])),
+             dict(kind="variance", term="slope", estimate=float(d[1, 1])),
              dict(kind="variance", term="residual", estimate=fit.sigma2),
-             dict(kind="correlation", term="site_intercept:site_slope", estimate=corr)]
+             dict(kind="correlation", term="intercept:slope", estimate=corr)]
     for r in rows:
         r.update(reml_criterion=fit.criterion, at_boundary=bool(boundary))
     return small_frame(spark, rows, "kind string, term string, estimate double, std_error double, "
@@ -87,8 +87,8 @@ def lmm_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     plain = ols(frame, "y", [X])
     frame.unpersist()
     fits = [("ols", 3, plain.log_likelihood),
-            ("site_intercept", 4, fit_mixed(gs, True, False, reml=False).log_likelihood),
-            ("site_slope", 6, fit_mixed(gs, True, True, reml=False).log_likelihood)]
+            ("lmm_site_intercept", 4, fit_mixed(gs, True, False, reml=False).log_likelihood),
+            ("lmm_site_slope", 6, fit_mixed(gs, True, True, reml=False).log_likelihood)]
     n = gs.total
     rows, prev = [], None
     for name, k, ll in fits:

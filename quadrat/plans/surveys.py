@@ -338,7 +338,7 @@ def anova_type3(spark: SparkSession, data_dir: str) -> DataFrame:
     model = CellModel(_effort_cells(spark, data_dir), ["region", "effort_minutes"], FACTOR_TERMS, "sum")
     rows = model.type3()
     for r in rows:
-        r["term"] = _term_label(r["term"])
+        r["term"] = _term_label(r["term"]).replace("(Intercept)", "intercept")
     return small_frame(spark, rows, "term string, df bigint, sum_sq double, f_value double, p_value double")
 
 
@@ -444,11 +444,11 @@ SURVEY_KEY = ["survey_id"]
 def survey_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the survey uploads into the keyed survey table; a rerun leaves the table unchanged.
 
-    The target lives under the session's shared folder unless ``target`` is given.
+    Without a ``target`` the merge starts a new table under the session's shared folder.
     """
     from quadrat.operators.upsert import merge_keyed
-    from quadrat.session import shared_path
+    from quadrat.session import run_path
 
-    target = target or shared_path(spark, "surveys")
+    target = target or run_path(spark, "surveys")
     uploads = load_table(spark, data_dir, "abundance_surveys")
     return merge_keyed(spark, target, uploads, SURVEY_KEY)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,11 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), "quadrat", *parts)
 
 
+def run_path(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of the job ``name``, so that no run overwrites another's tables."""
+    return shared_path(spark, name, uuid.uuid4().hex)
+
+
 def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
     """Settings this package is tuned for: AQE with skew handling, UTC, Arrow, RocksDB streaming state.
 

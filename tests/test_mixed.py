@@ -49,8 +49,8 @@ def test_random_intercept_matches_dense_reml(spark, sf_small):
 
 def test_nested_models_and_icc(spark, sf_small):
     cmp = {r.model: r for r in MM.lmm_compare(spark, sf_small).collect()}
-    assert cmp["site_intercept"].log_likelihood >= cmp["ols"].log_likelihood
-    assert cmp["site_slope"].log_likelihood >= cmp["site_intercept"].log_likelihood - 1e-6
+    assert cmp["lmm_site_intercept"].log_likelihood >= cmp["ols"].log_likelihood
+    assert cmp["lmm_site_slope"].log_likelihood >= cmp["lmm_site_intercept"].log_likelihood - 1e-6
     icc = MM.site_intraclass_correlation(spark, sf_small).first()
     assert icc.icc == pytest.approx(icc.var_site / (icc.var_site + icc.var_resid))
 

@@ -177,7 +177,7 @@ def repeated_spans(texts: DataFrame, part_segments: int = 1000, part_starts: int
     wanted = open_.groupBy("doc_id", "text_id").agg(
         F.collect_list(F.struct("key", "whole", "first", "starts", "parts")).alias("wanted")).checkpoint()
     tasks = max(1, -(-(open_.agg(F.sum("starts")).first()[0] or 0) // part_starts))
-    runs = (join_sized(texts, wanted, ["doc_id", "text_id"]).select("text", "wanted")
+    runs = (texts.join(wanted, ["doc_id", "text_id"]).select("text", "wanted")
             .mapInArrow(_start_hashes, "key long, part long, whole long, hashes binary, places binary")
             .repartition(max(tasks, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "key", "part")
             .mapInPandas(_repeated_starts, "key long, whole long, run_first long, run_starts long"))
@@ -220,7 +220,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                                              if rows else [batch.column("doc_id"), *(pa.array([], t) for t in types)],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "spans", "kept", "kept_sha256"])
 
-    return (join_sized(texts, runs, ["doc_id", "text_id"], "left")
+    return (texts.join(runs, ["doc_id", "text_id"], "left")
             .select(F.when(~F.col("no_id"), F.col("doc_id")).alias("doc_id"), "text", "runs")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, "
                              "spans array<struct<start long, end long>>, kept binary, kept_sha256 string"))

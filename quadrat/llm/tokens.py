@@ -36,7 +36,7 @@ class WordTokens:
     holds the frequent ones; further words are encoded once for each call.
     """
 
-    def __init__(self, path: str, most_words: int = 500_000):
+    def __init__(self, path: str, most_words: int = 300_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most_words = Tokenizer.from_file(path), most_words
@@ -188,8 +188,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, words_apart: bool = False, lim
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _state(span_encoder, tokenizer)
-        for batch in batches:
+        encode = lambda text: _state(span_encoder, tokenizer)(text)
+        for batch in (b.slice(at, 2000) for b in batches for at in range(0, len(b), 2000)):
             texts = pc.fill_null(batch.column("text"), "")
             n = np.zeros(len(texts), np.int64)
             huge = pc.greater(pc.utf8_length(texts), chunk).to_numpy(zero_copy_only=False)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrat.llm.tokens import tokenizer_path, word_tokens
+from quadrat.llm.tokens import text_slices, tokenizer_path, word_tokens
 from quadrat.session import checkpoint_root
 from quadrat.sources.tables import load_table
 
@@ -125,24 +126,22 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, shard_ro
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = _WHOLE + (TaskContext.get().partitionId() << _SHARD_BITS)
-        for batch in batches:
-            for at in range(0, len(batch), 2000):
-                part = batch.slice(at, 2000)
-                ids, offsets = word_tokens(tokenizer).encode(part.column("text"))
-                rows = []
-                for doc_id, a, b in zip(part.column("doc_id").to_pylist(), offsets, offsets[1:]):
-                    own = np.append(ids[a:b], np.uint32(CLOSING_ID))
-                    whole = len(own) // window * window
-                    for start in range(0, whole, window):
-                        rows.append((doc_id, start, window, _crc(own[start:start + window]), len(own), sequence, 0,
-                                     None, None))
-                        sequence += 1
-                    if whole < len(own):
-                        rest = own[whole:]
-                        rows.append((doc_id, whole, len(rest), None, len(own), None, None, _signature(rest),
-                                     rest.astype("<u4" if rest.max() > 0xFFFF else "<u2").tobytes()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 8 + [pa.binary()])], names)
+        for part in chain.from_iterable(map(text_slices, batches)):
+            ids, offsets = word_tokens(tokenizer).encode(part.column("text"))
+            rows = []
+            for doc_id, a, b in zip(part.column("doc_id").to_pylist(), offsets, offsets[1:]):
+                own = np.append(ids[a:b], np.uint32(CLOSING_ID))
+                whole = len(own) // window * window
+                for start in range(0, whole, window):
+                    rows.append((doc_id, start, window, _crc(own[start:start + window]), len(own), sequence, 0,
+                                 None, None))
+                    sequence += 1
+                if whole < len(own):
+                    rest = own[whole:]
+                    rows.append((doc_id, whole, len(rest), None, len(own), None, None, _signature(rest),
+                                 rest.astype("<u4" if rest.max() > 0xFFFF else "<u2").tobytes()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 8 + [pa.binary()])], names)
 
     names = [c.split()[0] for c in PIECES.split(", ")] + ["signature", "ids"]
     encoded = (docs.select(F.col("doc_id").cast("long"), "text")

@@ -28,53 +28,85 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def text_slices(batch: pa.RecordBatch, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into parts with about ``most_bytes`` of text each; longer texts stay whole."""
+    upto = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
+    cuts = np.flatnonzero(np.diff(upto // most_bytes, prepend=-1))
+    for start, end in zip(cuts, np.append(cuts[1:], len(batch))):
+        yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()  # workers share the memory beside the executor's heap
+
+
 class WordTokens:
     """Encodes texts word by word, each distinct word once.
 
-    Right only for tokenizers that drop white space before merging, so that no
-    token depends on what lies beyond it.  The first ``most_words`` words are kept, which
-    holds the frequent ones; further words are encoded once for each call.
+    Right only for tokenizers that drop white space before merging and always cut
+    between a letter and a punctuation mark, so that no token depends on what lies
+    beyond.  The first ``most_words`` words are kept, which holds the frequent ones;
+    further words are encoded once for each call.
     """
 
-    def __init__(self, path: str, most_words: int = 300_000):
+    divider = "\u00bd"
+
+    def __init__(self, path: str, most_words: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most_words = Tokenizer.from_file(path), most_words
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.rows: dict[str, int] = {}
+        self.divider_ids = self.tokenizer.encode(self.divider, add_special_tokens=False).ids
+        self.words = pa.array([], pa.large_string())
         self.ids, self.starts = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64)
 
+    def _encoded(self, words: list[str], together: int = 200) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids of groups of words, and the number of ids of each word.
+
+        A group is encoded as one text with a divider between its words, which is faster
+        than single words.  Where a word holds the divider itself, its group is encoded word by word.
+        """
+        groups = [words[k:k + together] for k in range(0, len(words), together)]
+        texts = [f" {self.divider} ".join(g) for g in groups]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(found.ids, np.uint32)
+            dividers = np.flatnonzero(ids == self.divider_ids[0])
+            if len(self.divider_ids) == 1 and len(dividers) == len(group) - 1:
+                yield np.delete(ids, dividers), np.diff(dividers, prepend=-1, append=len(ids)) - 1
+            else:
+                single = [e.ids for e in self.tokenizer.encode_batch_fast(group, add_special_tokens=False)]
+                yield np.fromiter(chain.from_iterable(single), np.uint32), np.array([len(i) for i in single])
+
     def _learn(self, words: list[str], n: int) -> None:
         """Write the ids of ``words`` into the table from row ``n`` on."""
         for at in range(0, len(words), 20_000):
             part = words[at:at + 20_000]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            upto = self.starts[n] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+            found, sizes = map(np.concatenate, zip(*self._encoded(part)))
+            upto = self.starts[n] + np.cumsum(sizes)
             while upto[-1] > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
             while n + len(part) + 1 > len(self.starts):
                 self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-            self.ids[self.starts[n]:upto[-1]] = np.fromiter(chain.from_iterable(found), np.uint32)
+            self.ids[self.starts[n]:upto[-1]] = found
             self.starts[n + 1:n + 1 + len(part)] = upto
             n += len(part)
 
     def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For every word its row in the table, and the word offsets of the texts."""
-        lists = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
+        # Marks behind words become words of their own, which leaves fewer distinct ones.
+        apart = pc.replace_substring_regex(pc.fill_null(texts, "").cast(pa.large_string()),
+                                           "([A-Za-z])([.,;:!?$%&*#])", r"\1 \2")
+        lists = pc.ascii_split_whitespace(apart)
         filled = pc.not_equal(lists.flatten(), "")  # white space at an end leaves an empty word
         offsets = np.concatenate([[0], np.cumsum(filled.to_numpy(zero_copy_only=False))])[
             lists.offsets.to_numpy() - lists.offsets[0].as_py()]
         coded = lists.flatten().filter(filled).dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        kept = len(self.rows)
-        rows = np.fromiter((self.rows.get(w, -1) for w in distinct), np.int64, len(distinct))
-        new = np.flatnonzero(rows < 0)
-        words = [distinct[k] for k in new]
-        self._learn(words, kept)
-        rows[new] = np.arange(kept, kept + len(new))
-        self.rows.update(zip(words[:max(0, self.most_words - kept)], range(kept, self.most_words)))
-        return rows[coded.indices.to_numpy()] if len(distinct) else np.zeros(0, np.int64), offsets
+        found = pc.index_in(coded.dictionary, value_set=self.words)
+        new, kept = coded.dictionary.filter(found.is_null()), len(self.words)
+        self._learn(new.to_pylist(), kept)
+        rows = found.fill_null(-1).to_numpy().astype(np.int64)
+        rows[rows < 0] = np.arange(kept, kept + len(new))
+        if len(new) and kept < self.most_words:
+            self.words = pa.concat_arrays([self.words, new.slice(0, self.most_words - kept)])
+        return rows[coded.indices.to_numpy()], offsets
 
     def counts(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
@@ -189,7 +221,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, words_apart: bool = False, lim
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = lambda text: _state(span_encoder, tokenizer)(text)
-        for batch in (b.slice(at, 2000) for b in batches for at in range(0, len(b), 2000)):
+        for batch in chain.from_iterable(map(text_slices, batches)):
             texts = pc.fill_null(batch.column("text"), "")
             n = np.zeros(len(texts), np.int64)
             huge = pc.greater(pc.utf8_length(texts), chunk).to_numpy(zero_copy_only=False)

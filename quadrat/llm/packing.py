@@ -13,7 +13,6 @@ number of alike documents spreads over many shards.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from itertools import chain
 
@@ -30,13 +29,13 @@ from quadrat.session import checkpoint_root
 from quadrat.sources.tables import load_table
 
 CLOSING_ID = 1
-PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
+PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 _SHARD_BITS = 32
 _WHOLE = 1 << 62
 
 
-def _crc(ids: np.ndarray) -> int:
-    return zlib.crc32(np.ascontiguousarray(ids, "<u4"))
+def _packed_ids(ids: np.ndarray) -> bytes:
+    return ids.astype("<u4").tobytes()
 
 
 def _signature(ids: np.ndarray) -> int:
@@ -118,8 +117,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, shard_ro
     ``tokenizer`` is a tokenizer file that drops white space, readable by every
     worker.  Every token id of every document, its closing id included, lies in
     exactly one piece.  Columns: doc_id, start (ids of the document before the
-    piece), length, ids_crc32, doc_tokens, sequence_id and offset (place in the
-    sequence).  A null text is an empty document of one closing id.  Repeated rows are
+    piece), length, ids (the piece's token ids, 4 bytes each, lowest byte first),
+    doc_tokens, sequence_id and offset (place in the sequence).  The pieces of a
+    sequence, joined by offset, are its training input.  A null text is an empty document of one closing id.  Repeated rows are
     packed as often as they occur.
     """
     checkpoint_root(docs.sparkSession)
@@ -133,20 +133,21 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, shard_ro
                 own = np.append(ids[a:b], np.uint32(CLOSING_ID))
                 whole = len(own) // window * window
                 for start in range(0, whole, window):
-                    rows.append((doc_id, start, window, _crc(own[start:start + window]), len(own), sequence, 0,
-                                 None, None))
+                    rows.append((doc_id, start, window, _packed_ids(own[start:start + window]), len(own), sequence, 0,
+                                 None))
                     sequence += 1
                 if whole < len(own):
                     rest = own[whole:]
-                    rows.append((doc_id, whole, len(rest), None, len(own), None, None, _signature(rest),
-                                 rest.astype("<u4" if rest.max() > 0xFFFF else "<u2").tobytes()))
+                    rows.append((doc_id, whole, len(rest),
+                                 rest.astype("<u4" if rest.max() > 0xFFFF else "<u2").tobytes(), len(own), None, None,
+                                 _signature(rest)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 8 + [pa.binary()])], names)
+                [pa.array(c, pa.binary() if n == "ids" else pa.int64()) for c, n in zip(zip(*rows), names)], names)
 
-    names = [c.split()[0] for c in PIECES.split(", ")] + ["signature", "ids"]
+    names = [c.split()[0] for c in PIECES.split(", ")] + ["signature"]
     encoded = (docs.select(F.col("doc_id").cast("long"), "text")
-               .mapInArrow(encode, PIECES + ", signature long, ids binary").checkpoint())
-    rest = encoded.where(F.col("ids").isNotNull())
+               .mapInArrow(encode, PIECES + ", signature long").checkpoint())
+    rest = encoded.where(F.col("sequence_id").isNull())
     shards = max(1, -(-rest.count() // shard_rows))
 
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -157,17 +158,20 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, shard_ro
         own = pd.concat(frames).sort_values(["signature", "doc_id", "start", "ids"], ignore_index=True)
         ids = [np.frombuffer(b, "<u2" if len(b) == 2 * n else "<u4") for b, n in zip(own["ids"], own["length"])]
         pieces = np.array(list(fill_windows(ids, window)), np.int64)
-        doc, start, length, sequence, offset = pieces.T
-        yield pd.DataFrame({
-            "doc_id": own["doc_id"].array[doc], "start": own["start"].to_numpy()[doc] + start, "length": length,
-            "ids_crc32": [_crc(ids[d][s:s + n]) for d, s, n in zip(doc, start, length)],
-            "doc_tokens": own["doc_tokens"].to_numpy()[doc], "sequence_id": shard + sequence, "offset": offset})
+        for at in range(0, len(pieces), 500):  # few at a time: their ids are copies
+            doc, start, length, sequence, offset = pieces[at:at + 500].T
+            yield pd.DataFrame({
+                "doc_id": own["doc_id"].array[doc], "start": own["start"].to_numpy()[doc] + start, "length": length,
+                "ids": [_packed_ids(ids[d][s:s + n]) for d, s, n in zip(doc, start, length)],
+                "doc_tokens": own["doc_tokens"].to_numpy()[doc], "sequence_id": shard + sequence, "offset": offset})
 
     packed = (rest.select("doc_id", "start", "length", "doc_tokens", "signature", "ids")
               .repartitionByRange(shards, "signature", "doc_id", F.crc32("ids"), F.rand(7)).mapInPandas(pack, PIECES))
-    return encoded.where(F.col("ids").isNull()).drop("signature", "ids").unionByName(packed)
+    return encoded.where(F.col("sequence_id").isNotNull()).drop("signature").unionByName(packed)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into windows of 2048 tokens."""
-    return pack_documents(load_table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+    """Pack all documents into windows of 2048 tokens; each piece with a checksum in place of its ids."""
+    pieces = pack_documents(load_table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")

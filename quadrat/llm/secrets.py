@@ -7,7 +7,8 @@ is a secret.
 
 The network is trained on labelled findings: pattern matches in a bounded sample of
 the corpus, made-up credentials in public formats put into contexts of the corpus,
-and as counterexamples the sample's other candidates (numbers, addresses, codes).
+and as counterexamples the sample's other candidates (numbers, addresses, codes),
+without those that look like a credential in such a format.
 Its scores are calibrated on findings held back from training, and the threshold is
 the highest one that still finds the demanded share of them.
 """
@@ -40,6 +41,13 @@ _BASE62 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
 FORMATS = (("ghp_", _BASE62, 36), ("sk_live_", _BASE62, 24), ("glpat-", _BASE62 + "_-", 20), ("xoxb-", _BASE62, 32),
            ("AIza", _BASE62 + "_-", 35), ("eyJ", _BASE62 + "_-", 60), ("", _BASE62 + "+/", 40), ("", "0123456789abcdef", 20))
 
+# Text in these formats.  Lengths vary behind a prefix; without one the mix of characters tells a key from a number or path.
+_FORMATTED = re.compile(
+    "|".join(f"(?<![A-Za-z0-9]){prefix}[{alphabet}]{{16,}}" for prefix, alphabet, _ in FORMATS if prefix)
+    + r"|(?<![A-Za-z0-9+/])(?=[^A-Z]{0,39}[A-Z])(?=[^a-z]{0,39}[a-z])(?=[^0-9]{0,39}[0-9])"
+    + r"[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])"
+    + r"|(?<![A-Za-z0-9])(?=[0-9]{0,19}[a-f])(?=[a-f]{0,19}[0-9])[0-9a-f]{20}(?![A-Za-z0-9])")
+
 BEFORE, INSIDE, AFTER = 24, 48, 8
 WIDTH = BEFORE + INSIDE + AFTER
 
@@ -140,7 +148,7 @@ class CharacterNetwork:
         loss = lambda s: np.logaddexp(0, np.where(truth == 1, -1, 1) * s * raw).sum()
         model.scale = float(min(np.geomspace(0.05, 4, 40), key=loss))
         scores = np.sort(1 / (1 + np.exp(-np.clip(model.scale * raw[truth == 1], -50, 50))))
-        model.threshold = max(0.5, float(scores[int((1 - recall) * len(scores))])) if len(scores) else 0.5
+        model.threshold = float(scores[int((1 - recall) * len(scores))]) if len(scores) else 0.5
         return model
 
 
@@ -153,9 +161,12 @@ def labelled_findings(docs: DataFrame, sample_docs: int = 20_000, most: int = 20
             for text in filter(None, batch.column("text").to_pylist()):
                 known = base_spans(text)
                 rows += [(w, 1) for _, s, e in known for w in windows(text, s, e)[:1]]
-                rows += [(w, 0) for s, e in candidates(text, known) for w in windows(text, s, e)[:1]]
+                places = candidates(text, known)
+                unclear = [p for p in places if _FORMATTED.search(text[slice(*p)])]  # likely secrets without a pattern
+                rows += [(w, 0) for p in places if p not in unclear for w in windows(text, *p)[:1]]
                 at = len(text) // 2  # an ordinary passage
-                rows.append((windows(text, at, min(len(text), at + 14))[0], 0))
+                if not any(start < at + 14 and at < end for start, end in unclear):
+                    rows.append((windows(text, at, min(len(text), at + 14))[0], 0))
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()),
                                               pa.array([r[1] for r in rows], pa.int64())], ["window", "label"])
 

@@ -1,6 +1,8 @@
 """Main text of web pages, with each site's template removed.
 
-Menus, footers, adverts and the like are known by their tag, class or id.
+Menus, footers, adverts and the like are known by their tag, class or id.  A telling
+word within a longer name, as in ``content-sidebar-wrap``, counts only for elements
+that do not hold the page's article or main text.
 What a site repeats without naming it so is found by counting: every element
 subtree is hashed, hashes are counted per host, and subtrees that recur on many
 pages of their host are deleted.  Single paragraphs and headings of an article stay
@@ -45,16 +47,48 @@ _TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre td th tr blockquote a
 _SAME_CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
                 "th": ("td", "th"), "option": ("option",)}
 _LISTS = frozenset("ul ol dl table select".split())
+_SHORT = 25  # characters; a cell or line below that, such as "Yes", recurs by chance
 
 
-def _left_out(tag: str, attributes: str) -> bool:
-    """Whether an element is no part of the article, by its tag or the words of its class, id or role."""
+def _left_out(tag: str, attributes: str) -> bool | None:
+    """Whether an element is no part of the article, by its tag, class, id or role; None if just a part of a name says so."""
     if tag in _LEFT_OUT:
         return True
     if not attributes or tag in ("html", "body"):
         return False
-    words = (w for x in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(x).lower()))
-    return bool(_HIDDEN.search(attributes)) or any(w in _LEFT_OUT_NAMES for w in words)
+    names = [re.findall("[a-z]+", name) for x in _NAMES.findall(attributes) for name in "".join(x).lower().split()]
+    if _HIDDEN.search(attributes) or any(len(words) == 1 and words[0] in _LEFT_OUT_NAMES for words in names):
+        return True
+    return None if tag not in ("article", "main") and any(w in _LEFT_OUT_NAMES for n in names for w in n) else False
+
+
+class _Parts:
+    """The text sizes of a page by innermost element with an unclear name, or article within one.
+
+    Elements are known by their place in the page; -1 stands for the page itself.
+    """
+
+    def __init__(self) -> None:
+        self.unclear: set[int] = set()
+        self.parents: dict[int, int] = {}
+        self.sizes = {-1: 0}
+        self.articles: list[int] = []
+
+    def add(self, place: int, parent: int, unclear: bool) -> int:
+        self.parents[place], self.sizes[place] = parent, 0
+        if unclear:
+            self.unclear.add(place)
+        return place
+
+    def aside(self) -> frozenset[int]:
+        """The unclear elements without the page's only article and without any large part of its text."""
+        most, held = max(self.sizes.values()), set()
+        for place, size in self.sizes.items():
+            if 4 * size >= most or self.articles == [place]:
+                while place != -1 and place not in held:
+                    held.add(place)
+                    place = self.parents[place]
+        return frozenset(self.unclear - held)
 
 
 def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, list[int]]:
@@ -64,9 +98,16 @@ def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, l
     white space within a block becomes one space, and blocks are joined by a line end.
     If the page has ``article`` or ``main`` elements, only their text counts.
     """
+    text, hashes, aside = _read(html, template, frozenset())
+    return _read(html, template, aside)[:2] if aside else (text, hashes)
+
+
+def _read(html: str, template: frozenset[int], aside: frozenset[int]) -> tuple[str, list[int], frozenset[int]]:
+    """Text and hashes without the elements at the places ``aside``, and the places that should be in it."""
+    page = _Parts()
     blocks: list[tuple[str, bool]] = []  # text, inside an article
     inline: list[str] = []
-    stack: list[list] = [["", 0, False, [], False]]  # tag, first block, left out, parts of the hash, article
+    stack: list[list] = [["", 0, False, [], False, -1]]  # tag, first block, left out, parts of the hash, article, part
     removable: list[tuple[int, int]] = []
     hashes: list[int] = []
 
@@ -77,13 +118,15 @@ def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, l
         inline.clear()
 
     def close_element() -> None:
-        tag, first, out, parts, article = stack[-1]
+        tag, first, out, parts, article, _ = stack[-1]
         if tag not in _INLINE:
             close_block()
         stack.pop()
         if out or not parts:
             return
         found = xxhash.xxh64_intdigest("\0".join([tag, *parts])) >> 1
+        short = tag in _TEXT_BLOCKS and sum(map(len, parts)) < _SHORT
+        found = found | 1 if short else found & ~1
         stack[-1][3].append(str(found))
         if tag not in _INLINE and not (tag in _TEXT_BLOCKS and (article or tag in ("article", "main", "body", "html"))):
             hashes.append(found)
@@ -96,6 +139,7 @@ def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, l
             inline.append(text)
             if not text.isspace():
                 stack[-1][3].append(" ".join(text.split()))
+                page.sizes[stack[-1][5]] += len(stack[-1][3][-1])
 
     at = 0
     for m in _TOKEN.finditer(html):
@@ -126,8 +170,13 @@ def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, l
         if tag in _VOID:
             inline.append(" " if tag in ("br", "hr") else "")
             continue
-        out = stack[-1][2] or _left_out(tag, m["attributes"])
-        stack.append([tag, len(blocks), out, [], stack[-1][4] or not out and tag in ("article", "main")])
+        named = stack[-1][2] or m.start() in aside or _left_out(tag, m["attributes"])
+        out, part, article = bool(named), stack[-1][5], not named and tag in ("article", "main")
+        if named is None or article and part != -1:
+            part = page.add(m.start(), part, named is None)
+        if article and not stack[-1][4]:
+            page.articles.append(part)
+        stack.append([tag, len(blocks), out, [], stack[-1][4] or article, part])
     add_text(html[at:])
     while len(stack) > 1:
         close_element()
@@ -140,11 +189,16 @@ def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, l
         if 2 * sum(sizes[first:end]) < total:
             deleted.update(range(first, end))
     return "\n".join(text for k, (text, own) in enumerate(blocks)
-                     if k not in deleted and (own or not article)), hashes
+                     if k not in deleted and (own or not article)), hashes, page.aside()
 
 
-def site_templates(pages: DataFrame, least_pages: int = 10, least_share: float = 0.2) -> DataFrame:
-    """Per ``host``, the hashes of subtrees on ``least_pages`` pages and on ``least_share`` of all its pages."""
+def site_templates(pages: DataFrame, least_pages: int = 10, least_share: float = 0.2,
+                   enough_pages: int = 100) -> DataFrame:
+    """Per ``host``, the hashes of subtrees that recur on many of its pages.
+
+    These are at least ``least_pages`` pages and ``least_share`` of the host's.  On ``enough_pages``
+    a subtree is a template however large the host is, unless it is a single short line or cell.
+    """
 
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,7 +211,8 @@ def site_templates(pages: DataFrame, least_pages: int = 10, least_share: float =
               .groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= least_pages)
               .checkpoint())
     hosts = counts.where("subtree = 0").select("host", F.col("pages").alias("of_host"))  # 0 stands for the page itself
-    return (counts.where("subtree <> 0").join(hosts, "host").where(F.col("pages") >= least_share * F.col("of_host"))
+    recurs = (F.col("pages") >= least_share * F.col("of_host")) | (F.col("pages") >= enough_pages) & (F.col("subtree") % 2 == 0)
+    return (counts.where("subtree <> 0").join(hosts, "host").where(recurs)
             .groupBy("host").agg(F.array_sort(F.collect_list("subtree")).alias("template")))
 
 

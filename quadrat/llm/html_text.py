@@ -43,23 +43,40 @@ _LEFT_OUT_NAMES = frozenset(
     "cookie cookies disclaimer disqus footer header masthead menu modal nav navbar navigation newsletter notice "
     "notices notification paywall popup promo related replies search share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split())
+# Words beside "comment" that tell of a setting, as in ``comments-open``, and not of a list of comments.
+_SETTINGS = frozenset("open closed no has with without enabled disabled on off allow allowed".split())
 _TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre td th tr blockquote article main body html".split())
 _SAME_CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
                 "th": ("td", "th"), "option": ("option",)}
 _LISTS = frozenset("ul ol dl table select".split())
+_CARDS = 4  # articles with less than this part of the other text are cards
 _SHORT = 25  # characters; a cell or line below that, such as "Yes", recurs by chance
 
 
-def _left_out(tag: str, attributes: str) -> bool | None:
-    """Whether an element is no part of the article, by its tag, class, id or role; None if just a part of a name says so."""
-    if tag in _LEFT_OUT:
+def _left_out(tag: str, attributes: str, in_article: bool) -> bool | None:
+    """Whether an element is no part of the article, by its tag, class, id or role; None if just a part of a name says so.
+
+    Within an article, a header is its title.
+    """
+    telling = _LEFT_OUT_NAMES - {"header"} if in_article else _LEFT_OUT_NAMES
+    if tag in _LEFT_OUT and not (in_article and tag == "header"):
         return True
     if not attributes or tag in ("html", "body"):
         return False
-    names = [re.findall("[a-z]+", name) for x in _NAMES.findall(attributes) for name in "".join(x).lower().split()]
-    if _HIDDEN.search(attributes) or any(len(words) == 1 and words[0] in _LEFT_OUT_NAMES for words in names):
+    names = _name_words(attributes)
+    if _HIDDEN.search(attributes) or any(len(words) == 1 and words[0] in telling for words in names):
         return True
-    return None if tag not in ("article", "main") and any(w in _LEFT_OUT_NAMES for n in names for w in n) else False
+    return None if tag not in ("article", "main") and any(w in telling for n in names for w in n) else False
+
+
+def _name_words(attributes: str) -> list[list[str]]:
+    """The words of every class, id and role of an element."""
+    return [re.findall("[a-z]+", name) for x in _NAMES.findall(attributes) for name in "".join(x).lower().split()]
+
+
+def _lists_comments(attributes: str) -> bool:
+    """Whether a compound name, such as ``comment-list``, says that an element holds reader comments."""
+    return any({"comment", "comments"} & set(n) and not _SETTINGS & set(n) for n in _name_words(attributes))
 
 
 class _Parts:
@@ -73,18 +90,26 @@ class _Parts:
         self.parents: dict[int, int] = {}
         self.sizes = {-1: 0}
         self.articles: list[int] = []
+        self.comments: set[int] = set()
+        self.has_main = False
 
-    def add(self, place: int, parent: int, unclear: bool) -> int:
+    def add(self, place: int, parent: int, unclear: bool, comments: bool) -> int:
         self.parents[place], self.sizes[place] = parent, 0
         if unclear:
             self.unclear.add(place)
+        if comments or parent in self.comments:
+            self.comments.add(place)
         return place
 
     def aside(self) -> frozenset[int]:
-        """The unclear elements without the page's only article and without any large part of its text."""
-        most, held = max(self.sizes.values()), set()
-        for place, size in self.sizes.items():
-            if 4 * size >= most or self.articles == [place]:
+        """The unclear elements without the page's only article and without any large part of its text.
+
+        Comments are no part of that text, however long they are.
+        """
+        sizes = {place: size for place, size in self.sizes.items() if place not in self.comments}
+        most, held = max(sizes.values()), set()
+        for place in self.sizes:
+            if 4 * sizes.get(place, -1) >= most or self.articles == [place]:
                 while place != -1 and place not in held:
                     held.add(place)
                     place = self.parents[place]
@@ -96,7 +121,8 @@ def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, l
 
     Subtrees whose hash is in ``template`` are deleted.  Character references are decoded,
     white space within a block becomes one space, and blocks are joined by a line end.
-    If the page has ``article`` or ``main`` elements, only their text counts.
+    The text of a ``main`` element counts alone, and so does that of ``article`` elements that hold
+    most of the text.  If they hold little of it, they are cards that lead to other pages and don't count.
     """
     text, hashes, aside = _read(html, template, frozenset())
     return _read(html, template, aside)[:2] if aside else (text, hashes)
@@ -170,10 +196,11 @@ def _read(html: str, template: frozenset[int], aside: frozenset[int]) -> tuple[s
         if tag in _VOID:
             inline.append(" " if tag in ("br", "hr") else "")
             continue
-        named = stack[-1][2] or m.start() in aside or _left_out(tag, m["attributes"])
+        named = stack[-1][2] or m.start() in aside or _left_out(tag, m["attributes"], stack[-1][4])
         out, part, article = bool(named), stack[-1][5], not named and tag in ("article", "main")
         if named is None or article and part != -1:
-            part = page.add(m.start(), part, named is None)
+            part = page.add(m.start(), part, named is None, named is None and _lists_comments(m["attributes"]))
+        page.has_main |= article and tag == "main"
         if article and not stack[-1][4]:
             page.articles.append(part)
         stack.append([tag, len(blocks), out, [], stack[-1][4] or article, part])
@@ -182,14 +209,17 @@ def _read(html: str, template: frozenset[int], aside: frozenset[int]) -> tuple[s
         close_element()
     close_block()
 
-    article = any(own for _, own in blocks)
-    sizes = [len(text) if own or not article else 0 for text, own in blocks]
-    total, deleted = sum(sizes), set()
+    sizes, deleted = [len(text) for text, _ in blocks], set()
+    recurring = {k for first, end in removable if 2 * sum(sizes[first:end]) < sum(sizes) for k in range(first, end)}
+    inside, outside = (sum(n for k, (n, (_, own)) in enumerate(zip(sizes, blocks)) if own is side and k not in recurring)
+                       for side in (True, False))
+    counts = {True} if inside >= outside or inside and page.has_main else {False} if _CARDS * inside < outside else {True, False}
+    sizes = [n if own in counts else 0 for n, (_, own) in zip(sizes, blocks)]
     for first, end in removable:
-        if 2 * sum(sizes[first:end]) < total:
+        if 2 * sum(sizes[first:end]) < sum(sizes):
             deleted.update(range(first, end))
     return "\n".join(text for k, (text, own) in enumerate(blocks)
-                     if k not in deleted and (own or not article)), hashes, page.aside()
+                     if k not in deleted and own in counts), hashes, page.aside()
 
 
 def site_templates(pages: DataFrame, least_pages: int = 10, least_share: float = 0.2,

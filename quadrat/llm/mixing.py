@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quadrat.llm.joins import join_sized
 from quadrat.session import checkpoint_root
 from quadrat.sources.tables import load_table
 
@@ -76,7 +77,7 @@ def draw_plan(sized: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epoc
 
 def taken_words(keyed: DataFrame, plan: DataFrame) -> DataFrame:
     """Add ``taken``, the words that the mix takes of each document, repeats counted."""
-    rows = keyed.join(plan, "_key")
+    rows = join_sized(keyed, plan, ["_key"])
     whole = F.col("_epochs") * F.col("_size")
     clear = rows.where(F.col("_bucket") != F.col("_last")).withColumn(
         "taken", whole + F.when(F.col("_bucket") < F.col("_last"), F.col("_size")).otherwise(0))
@@ -104,17 +105,20 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max
     """The mixed corpus itself: the rows of ``docs``, each as often as the mix takes it.
 
     A document that is taken in part keeps its first words, with the white space before them.
+    Null and empty texts, and texts of white space alone, have no words and are never taken.
     """
     checkpoint_root(docs.sparkSession)
     sized = _keyed(docs.select("doc_id", "text", "source"), seed).select("_key", "_bucket", "_size")
-    rows = taken_words(_keyed(docs, seed), draw_plan(sized, weights, max_epochs))
+    own = docs.select("doc_id", "text", "source", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+                      .alias("_row"))
+    rows = taken_words(_keyed(own, seed), draw_plan(sized, weights, max_epochs))
     rest = F.when(F.col("_size") > 0, F.col("taken") % F.col("_size")).otherwise(0)
     pieces = rf"split(text, r'(?<=[^{_BLANKS}])(?=[{_BLANKS}])')"
     copies = F.expr("transform(sequence(1, cast(ceil(taken / _size) as int)), k -> k * _size <= taken)")
     cut = F.expr(f"array_join(slice({pieces}, 1, cast(_rest as int)), '')")
     return (rows.where("taken > 0").withColumn("_rest", rest).withColumn("_whole", F.explode(copies))
             .withColumn("text", F.when(F.col("_whole"), F.col("text")).otherwise(cut))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+            .select(*[F.col("text") if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns]))
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

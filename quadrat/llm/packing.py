@@ -111,7 +111,7 @@ def fill_windows(docs: list[np.ndarray], window: int) -> Iterator[tuple[int, int
                 seed = doc if start < len(docs[doc]) else None
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, shard_rows: int = 4000) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, shard_rows: int = 2000) -> DataFrame:
     """Pack all texts into sequences of at most ``window`` tokens; returns one row per piece.
 
     ``tokenizer`` is a tokenizer file that drops white space, readable by every

@@ -238,12 +238,16 @@ def mask_secrets(docs: DataFrame, model: CharacterNetwork | None, mask: str = "[
     return docs.mapInArrow(scan, docs.schema)
 
 
-def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the secrets of all documents: counts by pattern, a checksum of the pattern spans, and all spans."""
-    docs = load_table(spark, data_dir, "documents")
+def secret_report(docs: DataFrame) -> DataFrame:
+    """Per document the number of secrets by pattern, a checksum of the pattern spans, and all spans as text."""
     joined = lambda spans: F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
     return (find_secrets(docs, train_detector(docs))
             .withColumn("base", F.expr("filter(secrets, s -> s.kind <> 'model')"))
             .select("doc_id", *[F.expr(f"cast(size(filter(base, s -> s.kind = '{k}')) as bigint)").alias(f"n_{k}")
                                 for k in KINDS[:3]],
                     F.sha2(joined("base"), 256).alias("base_sha256"), joined("secrets").alias("spans")))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the secrets of all documents."""
+    return secret_report(load_table(spark, data_dir, "documents"))

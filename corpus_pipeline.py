@@ -26,23 +26,23 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the quality model rejects."""
-    scored = with_quality(docs, load_table(spark, data_dir, "labels"))
-    return scored.where("score >= 0.5").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """Drop the documents that the quality model rejects; a null text is scored as an empty one."""
+    own = docs.select("doc_id", "text", F.struct("*").alias("_row"))  # the documents may have a score of their own
+    return with_quality(own, load_table(spark, data_dir, "labels")).where("score >= 0.5").select("_row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates; those without words are such a group."""
     return without_near_duplicates(docs)
 
 
 def secrets_masked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mask passwords, keys and tokens in the texts."""
+    """Mask passwords, keys and tokens in the texts; null texts stay null."""
     return _with_length(mask_secrets(docs, train_detector(docs)))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or thin out the sources to their target weights."""
+    """Repeat or thin out the sources to their target weights; documents without words go."""
     return _with_length(mixed_documents(docs))
 
 

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from quadrat.functions import distributions as D
 from quadrat.functions.columns import inv_logit
+from quadrat.operators.additive import fit_additive, pattern_p_value
 from quadrat.operators.glm import glm, glm_batch
 from quadrat.operators.rank import positions
-from quadrat.operators.spatial import correlogram, standardize_population
+from quadrat.operators.spatial import correlogram, correlogram_band, standardize_population
 from quadrat.plans.common import small_frame
 from quadrat.sources.tables import load_table
 
@@ -236,3 +237,30 @@ def presence_gam_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
                  converged=fit.converged)
     return small_frame(spark, rows, "point int, x double, probability double, std_error double, edf double, "
                        "deviance_explained double, aic double, smoothing double, converged boolean")
+
+
+def presence_gam_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Additive models of presence on primary habitat: Gaussian, binomial, and binomial with the region as a factor.
+
+    One row per model with its fit, a test that the smooth is flat and one for a pattern
+    left in the residuals.  Plots of unknown sites are left out.
+    """
+    sites = load_table(spark, data_dir, "field_sites").select("site_id", "region")
+    rows = (plots(spark, data_dir).join(F.broadcast(sites), "site_id")  # a few thousand sites at most
+            .select("region", "presence", "pprim_ssite").dropna().persist(StorageLevel.MEMORY_AND_DISK))
+    out = []
+    for model, family, factors in (("gaussian", "gaussian", []), ("binomial", "binomial", []),
+                                   ("binomial_region", "binomial", ["region"])):
+        fit = fit_additive(rows, "presence", ["pprim_ssite"], factors, family)
+        out.append(dict(model=model, n=fit.n, edf=fit.smooth_edf["pprim_ssite"], deviance_explained=fit.deviance_explained,
+                        aic=fit.aic, smooth_p_value=fit.smooth_p["pprim_ssite"],
+                        basis_p_value=pattern_p_value(fit, rows, "presence", "pprim_ssite")))
+    rows.unpersist()
+    return small_frame(spark, out, "model string, n bigint, edf double, deviance_explained double, aic double, "
+                       "smooth_p_value double, basis_p_value double")
+
+
+def correlogram_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spatial correlation of presence in 500 m bins up to 10 km, with its 95% band over 1,000 resamples of the plots."""
+    z = standardize_population(plots(spark, data_dir), "presence")
+    return correlogram_band(z, "plot_id", "easting", "northing", "z", CORRELOGRAM_MAX, CORRELOGRAM_BIN)

@@ -1,20 +1,21 @@
 """Diagnostics for tables of sampler draws.
 
 A draws table holds one row per (group keys..., chain, iteration) with a
-``value``.  Every diagnostic here is a grouped Spark aggregate or a window
-over one chain, so it scales with the number of runs, parameters and chains:
-no chain is ever collected to the driver or into one Python task.
+``value``.  Every diagnostic here is a grouped Spark aggregate, a window over one
+chain or a task per run and parameter, so it scales with the number of runs,
+parameters and chains: no chain is ever collected to the driver.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrat.operators.rank import positions
 
 
-
 def chain_positions(draws: DataFrame, keys: list[str], chain: str = "chain",
                     iteration: str = "iteration") -> DataFrame:
     """Adds ``pos`` (1-based position within the chain, in iteration order) and
@@ -44,22 +45,37 @@ def chain_moments(truncated: DataFrame, keys: list[str], chain: str = "chain", v
                     F.when(ok, F.sqrt(v / F.col("W"))).alias("rhat"))
 
 
-def variogram(truncated: DataFrame, keys: list[str], lags: list[int], chain: str = "chain",
-              value: str = "value") -> DataFrame:
-    """Mean over chains of the lag-t variogram, one row per group and lag in ``lags``.
+def effective_draws(draws: DataFrame, keys: list[str], chain: str = "chain", iteration: str = "iteration",
+                    value: str = "value") -> DataFrame:
+    """Effective number of independent draws per group (``ess``), adjusted for autocorrelation.
 
-    Each draw is paired with the draw t positions later by an equi-join on
-    (keys, chain, pos): the join key is unique, so no chain or run, however
-    long, lands in one task.  A batch of lags costs one join.
+    The squared differences of all lags follow from one Fourier transform per chain, so the
+    draws are neither copied nor joined.  A task holds the draws of one group, a few bytes each.
+    Lags count up to the first odd one whose correlation and the next one's are negative in sum.
+    NULL for a single chain and for chains that never move.
     """
-    later = truncated.select(*keys, chain, "pos", F.col(value).alias("_later"))
-    lag = F.explode(F.array(*[F.lit(t) for t in lags])).alias("lag")
-    earlier = truncated.select(*keys, chain, F.col(value).alias("_earlier"), "pos", lag)
-    earlier = earlier.select(*keys, chain, "lag", "_earlier", (F.col("pos") + F.col("lag")).alias("pos"))
-    pairs = earlier.join(later, [*keys, chain, "pos"])
-    sq = F.pow(F.col("_later") - F.col("_earlier"), 2)
-    per_chain = pairs.groupBy(*keys, chain, "lag").agg(F.avg(sq).alias("_v"))
-    return per_chain.groupBy(*keys, "lag").agg(F.avg("_v").alias("vario"))
+    def size(own: pd.DataFrame) -> pd.DataFrame:
+        chains = [c.sort_values(iteration)[value].to_numpy() for _, c in own.groupby(chain)]
+        m, n = len(chains), min(map(len, chains))
+        x = np.stack([c[:n] for c in chains])
+        w = x.var(axis=1, ddof=1).mean() if n > 1 else 0.0
+        found = None
+        if m > 1 and w > 0:
+            v = (n - 1) / n * w + x.mean(axis=1).var(ddof=1)
+            x = x - x.mean(axis=1, keepdims=True)
+            spectrum = np.fft.rfft(x, 2 * n)
+            products = np.fft.irfft(spectrum * spectrum.conj(), 2 * n)[:, :n]
+            upto = np.cumsum(x ** 2, axis=1)
+            ends = upto[:, ::-1] + upto[:, -1:] - np.hstack([np.zeros((m, 1)), upto[:, :-1]])  # first n - t and last n - t
+            rho = 1 - ((ends - 2 * products) / np.arange(n, 0, -1)).mean(axis=0) / (2 * v)
+            stops = np.flatnonzero(rho[1:-1:2] + rho[2::2] < 0)
+            last = 2 * stops[0] + 1 if len(stops) else n
+            found = min(m * n / (1 + 2 * rho[1:last].sum()), m * n)
+        return own[keys].iloc[:1].assign(ess=[found]).astype({"ess": float})
+
+    schema = ", ".join(f"`{k}` {draws.schema[k].dataType.simpleString()}" for k in keys)
+    found = draws.select(*keys, chain, iteration, value).groupBy(*keys).applyInPandas(size, f"{schema}, ess double")
+    return found.withColumn("ess", F.nanvl("ess", F.lit(None).cast("double")))
 
 
 def interval_pairs(sorted_values: DataFrame, keys: list[str], coverage: float) -> DataFrame:

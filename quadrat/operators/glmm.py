@@ -1,15 +1,9 @@
 """Generalised linear mixed models with one random intercept, by the Laplace approximation.
 
-The marginal likelihood is a product over groups of one-dimensional
-integrals.  Each pass over the data scores every row with the current
-coefficients and its group's current effect (a per-group table, bounded by
-the number of groups and broadcast to the scan), and returns per-group sums:
-score and curvature in the group effect, their derivatives in the
-coefficients, the third-derivative terms of the Laplace log-determinant and
-the log-likelihood.  The driver moves the group effects to their modes and
-steps the coefficients and log var_group with the exact Laplace gradient.
-A hot group costs no more than its share of the scan: its rows are summed
-by many tasks.
+The marginal likelihood is a product over groups of one-dimensional integrals.  For both
+families the rows are first reduced to sums per group, from which the executors or the
+caller can tell the likelihood of any trial.  A hot group costs no more than its share of
+a scan: its rows are summed by many tasks.
 """
 
 from __future__ import annotations
@@ -22,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrat.functions.columns import log_factorial
+from quadrat.operators.glm import glm
+from quadrat.operators.site_logit import search
 
 
 @dataclass
@@ -33,7 +29,6 @@ class GlmmFit:
     var_group: float
     log_likelihood: float
     converged: bool
-    iterations: int
     effects: dict
 
     @property
@@ -45,128 +40,20 @@ class GlmmFit:
         return 2.0 * self.k - 2.0 * self.log_likelihood
 
 
-def _row_terms(family: str, y: Column, eta: Column):
-    """mu, v = d mu / d eta, dv = d v / d eta and the log density of one row."""
-    if family == "poisson":
-        mu = F.exp(eta)
-        return mu, mu, mu, y * eta - mu - log_factorial(y)
-    p = 1.0 / (1.0 + F.exp(-eta))
-    v = p * (1.0 - p)
-    ll = y * eta - F.log1p(F.exp(eta))
-    return p, v, v * (1.0 - 2.0 * p), ll
+def logistic_glmm_laplace(df: DataFrame, y: str, predictors: list[str], group: str) -> GlmmFit:
+    """Fit y ~ Bernoulli(inv_logit(x'beta + u_group)), u ~ N(0, var_group), by maximum Laplace likelihood.
 
-
-def glmm_laplace(df: DataFrame, y: str, predictors: list[str], group: str, family: str,
-                 max_iter: int = 60, tol: float = 1e-9) -> GlmmFit:
-    """Fit y ~ family(link(x'beta + u_group)), u ~ N(0, var_group), by maximum Laplace likelihood.
-
-    Every evaluation first moves the group effects to their modes (Newton
-    passes with two sums per group), then one richer pass gives the exact
-    Laplace likelihood, its gradient in (beta, log var_group) and a Newton
-    matrix.  Steps are halved until the likelihood rises.
+    The rows are reduced to a summary per group, around slopes that a few passes bring to their
+    final place; ``group`` is an integer column with a bounded number of values.
     """
-    spark: SparkSession = df.sparkSession
-    xs = [F.lit(1.0)] + [F.col(p).cast("double") for p in predictors]
-    p = len(xs)
-    frame = df.select(F.col(group).alias("_g"), F.col(y).cast("double").alias("_y"),
-                      *[x.alias(f"_x{j}") for j, x in enumerate(xs)]).persist()
-    groups = [r["_g"] for r in frame.select("_g").distinct().collect()]
-    gtype = frame.schema["_g"].dataType.simpleString()
-    index = {g: i for i, g in enumerate(groups)}
-    m = len(groups)
-
-    def scored(beta, b):
-        effects = spark.createDataFrame([(g, float(b[index[g]])) for g in groups], f"_g {gtype}, _b double")
-        eta = sum((F.lit(float(beta[j])) * F.col(f"_x{j}") for j in range(p)), F.lit(0.0)) + F.col("_b")
-        mu, v, dv, lrow = _row_terms(family, F.col("_y"), eta)
-        # one effect row per group: bounded by the number of groups, broadcast to the scan
-        return frame.join(F.broadcast(effects), "_g").select(
-            "_g", *[f"_x{j}" for j in range(p)], (F.col("_y") - mu).alias("_r"), v.alias("_v"), dv.alias("_dv"),
-            lrow.alias("_l"))
-
-    def collect(df_, aggs):
-        out = {}
-        for r in df_.groupBy("_g").agg(*aggs).collect():
-            out[index[r["_g"]]] = r
-        return out
-
-    def modes(beta, tau, b):
-        sig2 = math.exp(tau)
-        b = b.copy()
-        for _ in range(60):
-            rows = collect(scored(beta, b), [F.sum("_r").alias("r"), F.sum("_v").alias("h")])
-            r1 = np.array([rows[i]["r"] for i in range(m)])
-            h = np.array([rows[i]["h"] for i in range(m)])
-            step = np.clip((r1 - b / sig2) / (h + 1.0 / sig2), -3.0, 3.0)
-            b = b + step
-            if np.abs(step).max() < 1e-10:
-                break
-        return b
-
-    def evaluate(beta, tau, b):
-        sig2 = math.exp(tau)
-        b = modes(beta, tau, b)
-        aggs = [F.sum("_r").alias("r"), F.sum("_v").alias("h"), F.sum("_dv").alias("k"), F.sum("_l").alias("l")]
-        for j in range(p):
-            aggs += [F.sum(F.col(f"_x{j}") * F.col("_r")).alias(f"gx{j}"),
-                     F.sum(F.col(f"_x{j}") * F.col("_v")).alias(f"hx{j}"),
-                     F.sum(F.col(f"_x{j}") * F.col("_dv")).alias(f"kx{j}")]
-            for i in range(j + 1):
-                aggs.append(F.sum(F.col(f"_x{i}") * F.col(f"_x{j}") * F.col("_v")).alias(f"w{i}_{j}"))
-        rows = collect(scored(beta, b), aggs)
-        h = np.array([rows[i]["h"] for i in range(m)])
-        k3 = np.array([rows[i]["k"] for i in range(m)])
-        lsum = np.array([rows[i]["l"] for i in range(m)])
-        gx = np.array([[rows[i][f"gx{j}"] for j in range(p)] for i in range(m)])
-        hx = np.array([[rows[i][f"hx{j}"] for j in range(p)] for i in range(m)])
-        kx = np.array([[rows[i][f"kx{j}"] for j in range(p)] for i in range(m)])
-        wxx = np.zeros((m, p, p))
-        for i in range(m):
-            for j in range(p):
-                for q in range(j + 1):
-                    wxx[i, q, j] = wxx[i, j, q] = rows[i][f"w{q}_{j}"]
-        d = h + 1.0 / sig2
-        ll = float((lsum - b * b / (2 * sig2) - 0.5 * tau - 0.5 * np.log(d)).sum())
-        db = -hx / d[:, None]
-        grad = (gx - 0.5 * (kx + k3[:, None] * db) / d[:, None]).sum(0)
-        info = (wxx - np.einsum("gi,gj->gij", hx, hx) / d[:, None, None]).sum(0)
-        dbs = b / (sig2 * sig2 * d)
-        dls = b * b / (2 * sig2 ** 2) - 1 / (2 * sig2) - 0.5 * (k3 * dbs - 1 / sig2 ** 2) / d
-        info_tau = float((0.5 * sig2 ** 2 / (1.0 / h + sig2) ** 2).sum())
-        return dict(ll=ll, b=b, grad=grad, info=info, db=db, dbs=dbs, g_tau=float(sig2 * dls.sum()),
-                    info_tau=info_tau)
-
-    ybar = frame.agg(F.avg("_y")).first()[0]
-    beta = np.zeros(p)
-    beta[0] = math.log(max(ybar, 1e-6)) if family == "poisson" else math.log(max(ybar, 1e-6) / max(1 - ybar, 1e-6))
-    tau = math.log(0.25)
-    ev = evaluate(beta, tau, np.zeros(m))
-    converged = False
-    it = 0
-    for it in range(1, max_iter + 1):
-        step_beta = np.linalg.solve(ev["info"], ev["grad"])
-        step_tau = ev["g_tau"] / ev["info_tau"] if ev["info_tau"] > 0 else 0.0
-        t = 1.0
-        while t > 1e-6:
-            c_beta = beta + t * np.clip(step_beta, -2.0, 2.0)
-            c_tau = max(tau + t * max(min(step_tau, 1.0), -1.0), math.log(1e-8))
-            shift = ev["db"] @ (c_beta - beta) + ev["dbs"] * (math.exp(c_tau) - math.exp(tau))
-            c_ev = evaluate(c_beta, c_tau, ev["b"] + shift)
-            if c_ev["ll"] >= ev["ll"] - 1e-12 * abs(ev["ll"]):
-                break
-            t /= 2
-        if t <= 1e-6:
-            converged = float(np.abs(ev["grad"]).max()) < 1e-3 * (1.0 + abs(ev["ll"])) ** 0.5
-            break
-        change = c_ev["ll"] - ev["ll"]
-        moved = max(np.abs(c_beta - beta).max(), abs(c_tau - tau))
-        beta, tau, ev = c_beta, c_tau, c_ev
-        if change < tol * (1.0 + abs(ev["ll"])) and moved < 1e-5:
-            converged = True
-            break
+    frame = df.select(group, y, *predictors).persist()
+    plain = glm(frame, y, predictors, "binomial").coefficients
+    start = np.append(np.clip(np.nan_to_num(plain), -5, 5), math.log(0.5))
+    groups, at, log_likelihood, _, converged = search(frame, y, predictors, group, start, laplace=True)
     frame.unpersist()
-    return GlmmFit(family, ["(Intercept)"] + list(predictors), beta, np.linalg.inv(ev["info"]), math.exp(tau),
-                   ev["ll"], converged, it, {g: float(ev["b"][index[g]]) for g in groups})
+    effects = groups.modes(groups.near(at[1:-1]), at[0], math.exp(at[-1]))[0] - at[0]
+    return GlmmFit("binomial", ["(Intercept)", *predictors], at[:-1], np.linalg.inv(groups.information(at)),
+                   math.exp(2 * at[-1]), log_likelihood, converged, dict(zip(groups.keys, effects.tolist())))
 
 
 def _poisson_site_laplace(tau: float, ys: np.ndarray, ss: np.ndarray):
@@ -272,4 +159,4 @@ def poisson_glmm_laplace(df: DataFrame, y: str, predictors: list[str], group: st
     frame.unpersist()
     b, _, _ = _poisson_site_laplace(tau, ys, ss)
     return GlmmFit("poisson", ["(Intercept)"] + list(predictors), beta, np.linalg.inv(info), math.exp(tau), ll,
-                   converged, it, {g: float(b[index[g]]) for g in groups})
+                   converged, {g: float(b[index[g]]) for g in groups})

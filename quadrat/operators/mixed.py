@@ -209,3 +209,79 @@ def satterthwaite_df(fit: MixedFit, gs: GroupStats) -> list[float]:
         e = np.eye(2)[i] * h[i]
         grads[:, i] = (raw_var(phi + e) - raw_var(phi - e)) / (2 * h[i])
     return [float(2.0 * v0[j] ** 2 / (grads[j] @ acov @ grads[j])) for j in range(2)]
+
+
+# ----------------------------------------------------------------- any number of covariates
+
+@dataclass
+class InterceptFit:
+    """A random-intercept model; coefficients are those of the given columns."""
+
+    beta: np.ndarray
+    cov_beta: np.ndarray
+    var_group: float
+    var_resid: float
+    log_likelihood: float
+    df: np.ndarray  # Satterthwaite
+    converged: bool
+
+    @property
+    def aic(self) -> float:
+        return 2.0 * (len(self.beta) + 2) - 2.0 * self.log_likelihood
+
+
+def cross_products(df: DataFrame, group: str, columns: dict[str, Column]) -> np.ndarray:
+    """Per group the sums of products of every two columns, one matrix for each group."""
+    names = list(columns)
+    pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
+    rows = df.groupBy(group).agg(*[F.sum(columns[names[i]].cast("double") * columns[names[j]].cast("double")).alias(f"_{i}_{j}")
+                                   for i, j in pairs]).drop(group).toPandas().to_numpy(float)
+    out = np.zeros((len(rows), len(names), len(names)))
+    for k, (i, j) in enumerate(pairs):
+        out[:, i, j] = out[:, j, i] = rows[:, k]
+    return out
+
+
+def fit_intercept(blocks: np.ndarray, columns: list[int], reml: bool) -> InterceptFit:
+    """Fit the last column of ``blocks`` on ``columns`` with a normal intercept per group.
+
+    ``blocks`` are ``cross_products`` whose first column is constant 1.
+    """
+    n, p = blocks[:, 0, 0], len(columns)
+    total, ones = int(n.sum()), blocks[:, 0, :]
+
+    def solve(ratio: float) -> tuple:
+        """Coefficients, their information, and the residual sum of squares, all for unit residual variance."""
+        whole = blocks.sum(0) - (ones * (ratio / (1 + ratio * n))[:, None]).T @ ones
+        xx, xy = whole[np.ix_(columns, columns)], whole[columns, -1]
+        beta = np.linalg.solve(xx, xy)
+        return beta, xx, max(float(whole[-1, -1] - beta @ xy), 1e-300)
+
+    def deviance(var_group: float, var_resid: float) -> float:
+        _, xx, rss = solve(var_group / var_resid)
+        out = total * math.log(2 * math.pi * var_resid) + np.log1p(var_group / var_resid * n).sum() + rss / var_resid
+        return float(out + np.linalg.slogdet(xx / var_resid)[1] - p * math.log(2 * math.pi)) if reml else float(out)
+
+    def profiled(log_ratio: float) -> float:
+        ratio = math.exp(log_ratio)
+        return deviance(ratio * (s := solve(ratio)[2] / (total - p * reml)), s)
+
+    grid = np.linspace(-16, 8, 97)
+    k = int(np.argmin([profiled(g) for g in grid]))
+    low, high = grid[max(0, k - 1)], grid[min(96, k + 1)]
+    for _ in range(80):  # the golden section of the interval around the least value
+        a, b = high - 0.6180339887498949 * (high - low), low + 0.6180339887498949 * (high - low)
+        low, high = (low, b) if profiled(a) < profiled(b) else (a, high)
+    ratio = math.exp((low + high) / 2)
+    beta, xx, rss = solve(ratio)
+    var_resid = rss / (total - p * reml)
+    at = np.array([ratio * var_resid, var_resid])
+
+    variance = lambda v: np.diag(np.linalg.inv(solve(v[0] / v[1])[1])) * v[1]
+    h = np.diag(at * 1e-3)
+    gradient = np.stack([(variance(at + e) - variance(at - e)) / (2 * e.sum()) for e in h])
+    bend = np.array([[(deviance(*(at + d + e)) - deviance(*(at + d - e)) - deviance(*(at - d + e)) + deviance(*(at - d - e)))
+                      / (4 * d.sum() * e.sum()) for e in h] for d in h])
+    spread = 2 * np.einsum("ij,ik,kj->j", gradient, np.linalg.pinv(bend), gradient)
+    df = np.where(spread > 0, 2 * variance(at) ** 2 / np.where(spread > 0, spread, 1), total - p)
+    return InterceptFit(beta, np.linalg.inv(xx) * var_resid, at[0], at[1], -deviance(*at) / 2, df, 0 < k < 96)

@@ -28,7 +28,9 @@ from pyspark.sql import functions as F
 
 from quadrat.functions import distributions as D
 from quadrat.operators.gram import gram
+from quadrat.operators.site_logit import log_likelihoods, search, summarize_groups
 from quadrat.plans.common import small_frame
+from quadrat.plans.presence import Z_TERMS, model_frame
 from quadrat.plans.surveys import distinct_surveys
 
 PRIOR_VAR = 100.0
@@ -39,6 +41,7 @@ GRID = 801
 GRID_2D = 161
 SPAN = 9.0
 PROBS = (0.025, 0.975)
+HIER_SEED = 20240119
 
 
 def _golden_max(f, lo, hi, iters=200):
@@ -256,3 +259,43 @@ def bayes_hierarchical(spark: SparkSession, data_dir: str) -> DataFrame:
         out.append(dict(parameter=name, mean=mean, sd=math.sqrt(float(marg @ (vals * vals)) - mean * mean),
                         q025=_grid_quantile(vals, marg, PROBS[0]), q975=_grid_quantile(vals, marg, PROBS[1])))
     return small_frame(spark, out, "parameter string, mean double, sd double, q025 double, q975 double")
+
+
+HIER_PARAMETERS = ["alpha0", "b1", "b2", "b3", "sigma_site"]
+
+
+def bayes_hier_logistic(spark: SparkSession, data_dir: str, draws: int = 4000) -> DataFrame:
+    """Posterior of presence on the z-scored plot covariates with a site intercept.
+
+    alpha_site ~ N(alpha0, sigma_site^2), alpha0 ~ N(0, 2), slopes ~ N(0, 5) (variances) and
+    sigma_site ~ Gamma(1, 1).  The site intercepts are integrated out by adaptive quadrature.
+    The other parameters are drawn around their mode and weighted to follow the posterior;
+    a first, smaller set of draws adapts the distribution that the second one comes from.
+    """
+    def prior(t: np.ndarray) -> np.ndarray:  # of the logarithm of sigma_site
+        return -t[:, 0] ** 2 / 4 - (t[:, 1:-1] ** 2).sum(1) / 10 - np.exp(t[:, -1]) + t[:, -1]
+
+    frame = model_frame(spark, data_dir)
+    _, mean, _, bend, _ = search(frame, "presence", Z_TERMS, "site_id", np.zeros(2 + len(Z_TERMS)), False, prior)
+    groups = summarize_groups(frame, "presence", Z_TERMS, "site_id", mean[1:-1], mean[0], order=4)
+    frame.unpersist()
+    sizes, axes = np.linalg.eigh(bend)
+    cov = axes / np.maximum(sizes, 1e-2) @ axes.T
+    rng, df, p = np.random.default_rng(HIER_SEED), 6, len(mean)
+    for n in (draws // 4, draws):
+        normal = rng.normal(size=(n // 2, p))
+        normal = np.vstack([normal, -normal]) / np.sqrt(np.tile(rng.chisquare(df, n // 2), 2) / df)[:, None]
+        t = mean + normal @ np.linalg.cholesky(cov).T
+        t[:, -1] = np.clip(t[:, -1], -12, 5)
+        weight = log_likelihoods(spark, groups, t) + prior(t) + (df + p) / 2 * np.log1p((normal ** 2).sum(1) / df)
+        weight = np.exp(weight - weight.max())
+        weight /= weight.sum()
+        mean = weight @ t
+        cov = 1.1 * ((t - mean) * weight[:, None]).T @ (t - mean) + 1e-10 * np.eye(p)
+    t[:, -1] = np.exp(t[:, -1])
+    rows = []
+    for name, x in zip(HIER_PARAMETERS, t.T):
+        order, centre = np.argsort(x), float(weight @ x)
+        low, high = (_grid_quantile(x[order], weight[order], q) for q in PROBS)
+        rows.append(dict(parameter=name, mean=centre, sd=math.sqrt(weight @ (x - centre) ** 2), q025=low, q975=high))
+    return small_frame(spark, rows, "parameter string, mean double, sd double, q025 double, q975 double")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quadrat.functions import distributions as D
 from quadrat.functions.columns import inv_logit
-from quadrat.operators.glmm import GlmmFit, glmm_laplace, poisson_glmm_laplace
+from quadrat.operators.glmm import GlmmFit, logistic_glmm_laplace, poisson_glmm_laplace
 from quadrat.plans.common import small_frame
 from quadrat.plans.presence import Z_TERMS, model_frame
 from quadrat.plans.surveys import survey_frame
@@ -54,7 +54,7 @@ def abundance_glmm_poisson(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_presence_glmm(spark: SparkSession, data_dir: str) -> GlmmFit:
     frame = model_frame(spark, data_dir)
-    fit = glmm_laplace(frame.select("site_id", "presence", *Z_TERMS), "presence", Z_TERMS, "site_id", "binomial")
+    fit = logistic_glmm_laplace(frame, "presence", Z_TERMS, "site_id")
     frame.unpersist()
     return fit
 

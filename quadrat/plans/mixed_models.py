@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quadrat.functions import distributions as D
 from quadrat.operators.linear import ols
-from quadrat.operators.mixed import fit_mixed, group_stats, satterthwaite_df
+from quadrat.operators.mixed import cross_products, fit_intercept, fit_mixed, group_stats, satterthwaite_df
 from quadrat.plans.common import small_frame
 from quadrat.plans.surveys import survey_frame
 
@@ -121,3 +121,35 @@ def lmm_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
         "survey_id", "site_effect", (fixed + F.col("site_effect")).alias("fitted"), "y")
     return out.select("survey_id", "site_effect", "fitted", (F.col("y") - F.col("fitted")).alias("residual"),
                       ((F.col("y") - F.col("fitted")) / math.sqrt(fit.sigma2)).alias("pearson_residual"))
+
+
+FIXED_TERMS = ["(Intercept)", "zt", "zp", "zt:zp"]
+CANDIDATES = [[0], [0, 1], [0, 2], [0, 1, 2], [0, 1, 2, 3]]
+
+
+def lmm_fixed_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the fixed effects of the site model by AIC and report the final fit with its correlations.
+
+    Candidates are temperature and precipitation (z-scores), alone, together and with their
+    product, fitted by maximum likelihood; the best is refitted by REML.  All fits share one
+    pass that sums products per site.  One row per ordered pair of terms.
+    """
+    frame = survey_frame(spark, data_dir).select("site_id", "y", X, "annual_precipitation").persist(StorageLevel.MEMORY_AND_DISK)
+    m = frame.agg(F.avg(X), F.stddev_samp(X), F.avg("annual_precipitation"), F.stddev_samp("annual_precipitation"),
+                  F.avg("y")).first()
+    zt, zp = (F.col(X) - F.lit(m[0])) / F.lit(m[1]), (F.col("annual_precipitation") - F.lit(m[2])) / F.lit(m[3])
+    blocks = cross_products(frame, "site_id", {"one": F.lit(1.0), "zt": zt, "zp": zp, "both": zt * zp, "y": F.col("y") - F.lit(m[4])})
+    frame.unpersist()
+    kept = min(CANDIDATES, key=lambda c: (fit_intercept(blocks, c, reml=False).aic, len(c)))
+    fit = fit_intercept(blocks, kept, reml=True)
+    fit.beta[0] += m[4]
+    errors = [math.sqrt(v) for v in fit.cov_beta.diagonal()]
+    rows = []
+    for i, a in enumerate(kept):
+        t = fit.beta[i] / errors[i]
+        for j, b in enumerate(kept):
+            rows.append(dict(term=FIXED_TERMS[a], with_term=FIXED_TERMS[b], estimate=fit.beta[i], std_error=errors[i],
+                             df=fit.df[i], t_value=t, p_value=D.t_two_sided(t, fit.df[i]),
+                             correlation=1.0 if i == j else fit.cov_beta[i, j] / (errors[i] * errors[j]), converged=fit.converged))
+    return small_frame(spark, rows, "term string, with_term string, estimate double, std_error double, df double, "
+                       "t_value double, p_value double, correlation double, converged boolean")

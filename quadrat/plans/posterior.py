@@ -9,12 +9,12 @@ dropped.  Every job is a grouped aggregate over that table.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrat.functions.columns import inv_logit
-from quadrat.operators.chains import (chain_moments, chain_positions, interval_pairs, shortest_interval,
-                                      variogram)
+from quadrat.operators.chains import (chain_moments, chain_positions, effective_draws, interval_pairs,
+                                      shortest_interval)
 from quadrat.operators.rank import positions
 from quadrat.sources.tables import load_table
 
@@ -22,7 +22,6 @@ KEYS = ["run_id", "parameter"]
 DRAW_KEY = ["run_id", "parameter", "chain", "iteration"]
 RHAT_LIMIT = 1.1
 TRACE_BLOCK = 100
-LAG_BATCH = 32
 
 SCALES: dict[str, callable] = {
     "identity": lambda c: c,
@@ -46,64 +45,9 @@ def chain_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.col("rhat") >= RHAT_LIMIT).alias("not_converged"))
 
 
-def _batch_step(vario: DataFrame, open_groups: DataFrame, last: int) -> DataFrame:
-    """Add this batch's autocorrelations to ``acc`` and mark groups whose truncation lag was found.
-
-    rho_t = 1 - vario_t / (2 V) for lags below n.  The truncation point is the
-    first odd t with rho_t + rho_(t+1) < 0; the sum runs over lags before it.
-    The table has one row per open group and lag of the batch.
-    """
-    n, lag = F.col("n"), F.col("lag")
-    rho = vario.join(open_groups, KEYS).withColumn(
-        "rho", F.when(lag < n, 1.0 - F.col("vario") / (2.0 * F.col("V"))))
-    nxt = F.lead("rho").over(Window.partitionBy(*KEYS).orderBy("lag"))
-    cand = F.when((lag % 2 == 1) & (lag + 1 < n) & ((F.col("rho") + F.col("_next")) < 0), lag)
-    marked = rho.withColumn("_next", nxt).withColumn("_stop", F.min(cand).over(Window.partitionBy(*KEYS)))
-    upto = F.coalesce(F.col("_stop"), F.least(n, F.lit(last)))
-    out = marked.groupBy(*KEYS, "m", "n", "V", "acc").agg(
-        F.sum(F.when(lag < upto, F.coalesce(F.col("rho"), F.lit(0.0))).otherwise(0.0)).alias("_part"),
-        F.first("_stop").alias("_stop"))
-    return out.select(*KEYS, "m", "n", "V", (F.col("acc") + F.col("_part")).alias("acc"),
-                      (F.col("_stop").isNotNull() | (n <= F.lit(last))).alias("_done"))
-
-
-def effective_sample_size(spark: SparkSession, data_dir: str, batch: int = LAG_BATCH) -> DataFrame:
-    """Effective draws m n / (1 + 2 sum rho_t), truncated at the first negative pair.
-
-    Autocorrelations come from the variogram, a batch of lags per pass; a
-    group leaves the loop as soon as its truncation lag is found, so the number
-    of passes follows the most autocorrelated chain, not the chain length;
-    the batch doubles each pass, so a chain needing T lags costs log2(T) passes.
-    """
-    trunc = chain_positions(clean_draws(spark, data_dir), KEYS).persist(StorageLevel.MEMORY_AND_DISK)
-    mom = chain_moments(trunc, KEYS).persist(StorageLevel.MEMORY_AND_DISK)
-    open_groups = mom.where(F.col("V").isNotNull()).select(*KEYS, "m", "n", "V", F.lit(0.0).alias("acc"))
-    max_n = open_groups.agg(F.max("n")).first()[0] or 0
-    finished = []
-    start = 1
-    batch += batch % 2
-    while start < max_n:
-        lags = list(range(start, start + batch))
-        rows = trunc.join(open_groups.select(*KEYS), KEYS)
-        vario = variogram(rows, KEYS, lags)
-        last = start + batch  # first lag of the next batch
-        # one small row per open group; kept in memory, recomputable from its lineage
-        step = _batch_step(vario, open_groups, last).persist(StorageLevel.MEMORY_AND_DISK)
-        still_open = step.where(~F.col("_done")).count()  # materialises the whole step once
-        finished.append(step.where("_done").drop("_done"))
-        open_groups = step.where(~F.col("_done")).drop("_done")
-        if still_open == 0:
-            break
-        start = last
-        batch *= 2  # groups still open are strongly autocorrelated: take longer strides of lags
-    finished.append(open_groups)
-    done = finished[0]
-    for f in finished[1:]:
-        done = done.unionByName(f)
-    trunc.unpersist()
-    mn = (F.col("m") * F.col("n")).cast("double")
-    ess = F.least(mn / (1.0 + 2.0 * F.col("acc")), mn)
-    return mom.select(*KEYS).join(done.select(*KEYS, ess.alias("ess")), KEYS, "left")
+def effective_sample_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effective draws m n / (1 + 2 sum rho_t) per run and parameter, at most m n."""
+    return effective_draws(clean_draws(spark, data_dir), KEYS)
 
 
 def posterior_summary(spark: SparkSession, data_dir: str, coverage: float = 0.95) -> DataFrame:

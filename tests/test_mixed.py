@@ -3,6 +3,9 @@ import math
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
+from quadrat.operators.mixed import cross_products, fit_intercept
 from quadrat.plans import mixed_models as MM
 from quadrat.plans import surveys as S
 
@@ -61,3 +64,31 @@ def test_residuals_add_up(spark, sf_small):
     y = frame.loc[res["survey_id"], "y"].to_numpy()
     assert np.allclose(res["fitted"] + res["residual"], y)
     assert len(res) == len(frame)
+
+
+def test_intercept_model_equals_the_single_covariate_fit(spark, sf_small):
+    frame = S.survey_frame(spark, sf_small)
+    blocks = cross_products(frame, "site_id", {"one": F.lit(1.0), "x": F.col(MM.X) - 10, "y": F.col("y")})
+    old = {r.term: r for r in MM.lmm_site_intercept(spark, sf_small).collect()}
+    fit = fit_intercept(blocks, [0, 1], reml=True)
+    slope = old[MM.X]
+    assert fit.beta[1] == pytest.approx(slope.estimate, rel=1e-4)
+    assert fit.cov_beta[1, 1] ** 0.5 == pytest.approx(slope.std_error, rel=1e-4) and fit.df[1] == pytest.approx(slope.df, rel=0.02)
+    assert fit.var_group == pytest.approx(old["site"].estimate, rel=1e-3)
+    assert -2 * fit.log_likelihood == pytest.approx(slope.reml_criterion, rel=1e-6)
+
+
+def test_fixed_selection_keeps_the_best_candidate(spark, sf_small):
+    rows = MM.lmm_fixed_selection(spark, sf_small).collect()
+    found = {(r.term, r.with_term): r.correlation for r in rows}
+    assert all(found[b, a] == pytest.approx(c) and (a != b or c == 1) for (a, b), c in found.items())
+    pdf = S.survey_frame(spark, sf_small).toPandas()
+    z = lambda c: ((pdf[c] - pdf[c].mean()) / pdf[c].std()).to_numpy()
+    columns = {"(Intercept)": np.ones(len(pdf)), "zt": z(MM.X), "zp": z("annual_precipitation")}
+    columns["zt:zp"] = columns["zt"] * columns["zp"]
+    kept = sorted({r.term for r in rows}, key=list(columns).index)
+    x, y, g = np.column_stack([columns[t] for t in kept]), pdf["y"].to_numpy(), pdf["site_id"].to_numpy()
+    lam = math.exp(golden(lambda t: dense_reml(y, x, g, math.exp(t))[0], -12, 4, 25))
+    beta = dense_reml(y, x, g, lam)[1]
+    for r in rows:
+        assert r.estimate == pytest.approx(beta[kept.index(r.term)], rel=1e-3, abs=1e-4)

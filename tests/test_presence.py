@@ -4,6 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from quadrat.functions.draws import bootstrap_counts, mix
+from quadrat.operators.spatial import correlogram_band
 from quadrat.plans import presence as PR
 from quadrat.plans import surveys as S
 from tests.oracle import assert_matches
@@ -73,3 +75,23 @@ def test_loess_matches_brute_force(spark, sf_small):
         X = np.column_stack([np.ones_like(t), t, t * t])
         coef = np.linalg.solve(X.T @ (X * w[:, None]), X.T @ (w * y))
         assert r["fit"] == pytest.approx(coef[0], rel=1e-8)
+
+
+def test_correlogram_band_equals_brute_force(spark):
+    rng = np.random.default_rng(2)
+    x, y, z, ids = rng.uniform(-40, 60, 120), rng.uniform(0, 50, 120), rng.normal(size=120), np.arange(120) * 3 - 50
+    points = spark.createDataFrame([tuple(map(float, r)) for r in zip(ids, x, y, z)], "id double, x double, y double, z double")
+    points = points.withColumn("id", points["id"].cast("long"))
+    i, j = np.triu_indices(120, 1)
+    d = np.hypot(x[i] - x[j], y[i] - y[j])
+    draws = mix(mix(np.array([5]))[0] ^ np.arange(40, dtype=np.uint64))
+    counts = bootstrap_counts(ids[:, None], draws)
+    for block in (1000, 9):
+        found = {r.bin: r for r in correlogram_band(points, "id", "x", "y", "z", 20.0, 4.0, 40, 5, 0.9, block).collect()}
+        assert sorted(found) == [1, 2, 3, 4, 5]
+        for k, r in found.items():
+            on = (d <= 20) & (np.maximum(1, np.ceil(d / 4)) == k)
+            w = (counts[i[on]] * counts[j[on]]).astype(float)
+            drawn = (w * (z[i[on]] * z[j[on]])[:, None]).sum(0) / w.sum(0)
+            assert r.pairs == on.sum() and r.correlation == pytest.approx((z[i[on]] * z[j[on]]).mean(), abs=1e-5)
+            assert (r.low, r.high) == pytest.approx(tuple(np.quantile(drawn, [0.05, 0.95])), abs=1e-5)

@@ -162,7 +162,6 @@ def pack_best_fit(docs: DataFrame, tokenizer: str, window: int = 4096, slice_row
             types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
                                              [c.split()[0] for c in _ENCODED.split(", ")])
-        word_tokens(tokenizer).forget()
 
     encoded = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, _ENCODED).checkpoint()
     full = F.col("length") == window

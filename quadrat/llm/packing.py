@@ -143,7 +143,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, shard_ro
                                  _signature(rest)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.binary() if n == "ids" else pa.int64()) for c, n in zip(zip(*rows), names)], names)
-        word_tokens(tokenizer).forget()
 
     names = [c.split()[0] for c in PIECES.split(", ")] + ["signature"]
     encoded = (docs.select(F.col("doc_id").cast("long"), "text")

@@ -6,7 +6,6 @@ import os
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task per core.
 
-import ctypes
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -56,16 +55,8 @@ class WordTokens:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.divider_ids = self.tokenizer.encode(self.divider, add_special_tokens=False).ids
-        self.forget()
-
-    def forget(self) -> None:
-        """Drop the table, at the end of a task: idle workers would keep it beside the executor's heap."""
         self.words = pa.array([], pa.large_string())
         self.ids, self.starts = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64)
-        pa.default_memory_pool().release_unused()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # hands freed memory back to the system, where it exists
-        if trim:
-            trim(0)
 
     def _encoded(self, words: list[str], together: int = 200) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids of groups of words, and the number of ids of each word.
@@ -243,8 +234,6 @@ def count_tokens(docs: DataFrame, tokenizer: str, words_apart: bool = False, lim
                 n[k] = len(spliced_ids(texts[k].as_py(), encode, chunk, overlap))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), pa.array(n)],
                                              ["doc_id", "n_bytes", "n_tokens"])
-        if words_apart:
-            word_tokens(tokenizer).forget()
 
     rows = docs.select(F.col("doc_id").cast("long"), "text",
                        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))

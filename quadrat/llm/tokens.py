@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import sys
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task per core.
 
 from collections.abc import Callable, Iterator
 from itertools import chain
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +22,6 @@ from quadrat.sources.tables import load_table
 Spans = tuple[np.ndarray, np.ndarray, np.ndarray]
 SpanEncoder = Callable[[str], Spans]
 
-_loaded: dict[str, object] = {}
-
 
 def tokenizer_path(name: str) -> str:
     """The file ``name`` in the folder that TOKENIZER_DIR names."""
@@ -194,11 +194,16 @@ def spliced_ids(text: str, encode: SpanEncoder, chunk: int = 65_536, overlap: in
 
 
 def _state(kind: Callable[[str], object], path: str) -> object:
-    """One tokenizer for each path and worker process."""
+    """One tokenizer for each path and worker process.
+
+    The package is sent to the workers by value, so that its own globals are new in
+    every task.  A module of the worker process outlasts them.
+    """
+    kept = vars(sys.modules.setdefault("quadrat_tokenizers", ModuleType("quadrat_tokenizers")))
     key = f"{kind.__name__}:{path}"
-    if key not in _loaded:
-        _loaded[key] = kind(path)
-    return _loaded[key]
+    if key not in kept:
+        kept[key] = kind(path)
+    return kept[key]
 
 
 def word_tokens(path: str) -> WordTokens:

@@ -9,16 +9,19 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadrat.functions import distributions as D
 from quadrat.functions.columns import inv_logit
 from quadrat.operators.additive import fit_additive, pattern_p_value
 from quadrat.operators.glm import glm, glm_batch
-from quadrat.operators.rank import positions
+from quadrat.operators.rank import materialize, mid_ranks, positions
 from quadrat.operators.spatial import correlogram, correlogram_band, standardize_population
+from quadrat.operators.sums import summed
 from quadrat.plans.common import small_frame
 from quadrat.sources.tables import load_table
 
@@ -184,6 +187,75 @@ def plot_spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, out, "var1 string, var2 string, rho double, high boolean")
 
 
+def site_folds(sites: DataFrame, folds: int = 5, seed: int = 1) -> DataFrame:
+    """Deal whole sites to folds 1..``folds`` of equal size, in an order fixed by ``seed``.
+
+    ``sites`` has one site_id per row; the site list is short at any scale, so one window orders it.
+    """
+    order = Window.orderBy(F.xxhash64("site_id", F.lit(seed)), "site_id")
+    return sites.select("site_id", ((F.row_number().over(order) - 1) % folds + 1).cast("int").alias("fold"))
+
+
+def held_out_logits(rows: DataFrame, y: str, terms: list[str], folds: int, max_iter: int = 25) -> list[np.ndarray | None]:
+    """For each fold, the logistic coefficients (intercept first) fitted to the rows of all other folds.
+
+    Every Newton step of all fits is one pass.  A fit without a finite maximum keeps moving and gives None.
+    """
+    width = len(terms) + 1
+    coefs, done = np.zeros((folds, width)), np.zeros(folds, bool)
+
+    for _ in range(max_iter):
+        now = coefs.copy()
+
+        def part(f: pd.DataFrame) -> np.ndarray:
+            x = np.column_stack([np.ones(len(f)), f[terms].to_numpy(float)])
+            seen, fold = f[y].to_numpy(float), f["fold"].to_numpy()
+            out = np.zeros((folds, width, width + 1))
+            for k in range(folds):
+                xk, yk = x[fold != k + 1], seen[fold != k + 1]
+                mu = 1 / (1 + np.exp(-np.clip(xk @ now[k], -500, 500)))
+                out[k, :, :width] = xk.T @ (xk * (mu * (1 - mu))[:, None])
+                out[k, :, width] = xk.T @ (yk - mu)
+            return out
+
+        sums = summed(rows, part)
+        if not len(sums):
+            break
+        for k, own in enumerate(sums.reshape(folds, width, width + 1)):
+            if not done[k]:
+                step = np.linalg.pinv(own[:, :width], rcond=1e-14, hermitian=True) @ own[:, width]
+                coefs[k] += step
+                done[k] = own[0, 0] > 0 and np.abs(step).max() < 1e-9 * max(1.0, np.abs(coefs[k]).max())
+        if done.all():
+            break
+    return [c if d else None for c, d in zip(coefs, done)]
+
+
+def presence_site_holdout(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = 1) -> DataFrame:
+    """Presence at every plot as predicted by a habitat model that never saw the plot's site.
+
+    ``auc`` is the chance that a plot with the animal has a higher prediction than one without.
+    Plots of one site share a fold.  Predictions are null where the model has no finite fit.
+    """
+    known = plots(spark, data_dir).dropna(subset=list(COVARIATES.values()))
+    dealt = site_folds(known.select("site_id").distinct(), folds, seed)
+    # One fold per site of the bounded site list.
+    z = with_z_scores(known).join(F.broadcast(dealt.withColumnRenamed("site_id", "_site")), F.col("site_id").eqNullSafe(F.col("_site")))
+    rows = materialize(z.select("plot_id", "fold", "presence", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in Z_TERMS]))
+    fits = held_out_logits(rows.where("presence is not null"), "presence", Z_TERMS, folds)
+    probability = F.lit(None).cast("double")
+    for k, coef in enumerate(fits):
+        if coef is not None:
+            eta = sum((F.lit(float(b)) * F.col(c) for b, c in zip(coef[1:], Z_TERMS)), F.lit(float(coef[0])))
+            probability = F.when(F.col("fold") == k + 1, inv_logit(eta)).otherwise(probability)
+    scored = materialize(rows.select("plot_id", "fold", "presence", probability.alias("probability")))
+    ranks = mid_ranks(scored.where("probability is not null and presence is not null"), "probability")
+    present = F.col("presence") == 1
+    n1, n0, total = ranks.agg(F.count_if(present), F.count_if(~present), F.sum(F.when(present, F.col("rank")))).first()
+    auc = (total - n1 * (n1 + 1) / 2) / (n1 * n0) if n1 and n0 else None
+    return scored.withColumn("auc", F.lit(auc).cast("double"))
+
+
 PLOT_BINNED_MAP_SQL = """
 SELECT CAST(floor(easting / 5000) AS BIGINT) AS cell_x, CAST(floor(northing / 5000) AS BIGINT) AS cell_y,
        count(*) AS plots, avg(presence) AS presence_rate

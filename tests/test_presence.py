@@ -95,3 +95,27 @@ def test_correlogram_band_equals_brute_force(spark):
             drawn = (w * (z[i[on]] * z[j[on]])[:, None]).sum(0) / w.sum(0)
             assert r.pairs == on.sum() and r.correlation == pytest.approx((z[i[on]] * z[j[on]]).mean(), abs=1e-5)
             assert (r.low, r.high) == pytest.approx(tuple(np.quantile(drawn, [0.05, 0.95])), abs=1e-5)
+
+
+def test_held_out_sites(spark, sf_mid):
+    rows = PR.presence_site_holdout(spark, sf_mid).join(
+        PR.plots(spark, sf_mid).drop("presence"), "plot_id").toPandas()
+    assert (rows.groupby("site_id")["fold"].nunique() == 1).all()
+    sites = rows.groupby("fold")["site_id"].nunique()
+    assert len(sites) == 5 and sites.max() - sites.min() <= 1
+    x = np.column_stack([np.ones(len(rows)), rows[["pprim_ssite", "psec_ssite", "pdens_1km"]]])
+    y = rows["presence"].to_numpy(float)
+    for fold in range(1, 6):
+        seen, coef = (rows["fold"] != fold).to_numpy(), np.zeros(4)
+        for _ in range(50):
+            mu = 1 / (1 + np.exp(-x[seen] @ coef))
+            coef += np.linalg.solve((x[seen] * (mu * (1 - mu))[:, None]).T @ x[seen], x[seen].T @ (y[seen] - mu))
+        assert np.allclose(rows["probability"][~seen], 1 / (1 + np.exp(-x[~seen] @ coef)), atol=1e-7)
+    p = rows["probability"].to_numpy()
+    above = p[y == 1][:, None] - p[y == 0]
+    assert np.isclose(rows["auc"].iloc[0], ((above > 0) + 0.5 * (above == 0)).mean())
+
+
+def test_separated_folds_have_no_fit(spark):
+    rows = spark.createDataFrame([(i % 2 + 1, float(i), int(i > 9)) for i in range(20)], "fold int, x double, y int")
+    assert PR.held_out_logits(rows, "y", ["x"], 2) == [None, None]

@@ -2,18 +2,18 @@
 
 Spark's ``percentile`` keeps every distinct value of a group in one buffer,
 which is fine for counts but not for continuous columns of a large table.
-Here the values are numbered with the distributed rank of
-:mod:`quadrat.operators.rank`, and only the two order statistics around
-each requested position, h = 1 + p (n - 1), are joined back: the result is
-the type-7 quantile x_floor(h) + (h - floor(h)) (x_ceil(h) - x_floor(h)).
+Here equal values are counted first, so a value that fills most of a group is one row.
+The distinct values are range-partitioned, and running totals of their counts give the
+positions each value takes.  A quantile needs the values at two positions around
+h = 1 + p (n - 1): the type-7 quantile is x_floor(h) + (h - floor(h)) (x_ceil(h) - x_floor(h)).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadrat.operators.rank import positions
+from quadrat.operators.rank import materialize
 
 
 def exact_quantiles(df: DataFrame, by: list[str], value: str | Column, probs: list[float],
@@ -28,22 +28,27 @@ def exact_quantiles(df: DataFrame, by: list[str], value: str | Column, probs: li
         whole = exact_quantiles(df.withColumn("_all", F.lit(1)), ["_all"], v, probs, names)
         return whole.drop("_all")
     vals = df.select(*by, v.cast("double").alias("_x"))
-    present = vals.where(F.col("_x").isNotNull())
     sizes = vals.groupBy(*by).agg(F.count("_x").alias("n"))
-    ranked = positions(present, by, [F.col("_x")], "_pos")
-    probs_arr = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])
-    h = F.lit(1.0) + F.col("_q.p") * (F.col("n") - 1)
-    wanted = (sizes.where(F.col("n") > 0).select(*by, "n", F.explode(probs_arr).alias("_q"))
-              .select(*by, F.col("_q.i").alias("_i"), h.alias("_h")))
-    ends = wanted.select(*by, "_i", "_h", F.explode(F.array_distinct(F.array(
-        F.floor("_h").cast("bigint"), F.ceil("_h").cast("bigint")))).alias("_pos"))
-    picked = ends.join(ranked, [*by, "_pos"])
-    lo = F.max(F.when(F.col("_pos") == F.floor("_h"), F.col("_x")))
-    hi = F.max(F.when(F.col("_pos") == F.ceil("_h"), F.col("_x")))
-    per_q = picked.groupBy(*by, "_i", "_h").agg(lo.alias("_lo"), hi.alias("_hi")).select(
-        *by, "_i", (F.col("_lo") + (F.col("_h") - F.floor("_h")) * (F.col("_hi") - F.col("_lo"))).alias("_qv"))
-    wide = per_q.groupBy(*by).agg(*[F.max(F.when(F.col("_i") == i, F.col("_qv"))).alias(nm)
-                                    for i, nm in enumerate(names)])
+    counts = vals.where(F.col("_x").isNotNull()).groupBy(*by, "_x").agg(F.count("*").alias("_c"))
+    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = counts.repartitionByRange(slices, *by, "_x").withColumn("_slice", F.spark_partition_id())
+    upto = F.sum("_c").over(Window.partitionBy("_slice", *by).orderBy("_x"))
+    local = materialize(sliced.withColumn("_upto", upto))
+    group = Window.partitionBy(*by)
+    before = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = (local.groupBy("_slice", *by).agg(F.sum("_c").alias("_sum"))
+              .select("_slice", *by, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"),
+                      F.sum("_sum").over(group).alias("_n")))
+    ranked = local.join(totals, ["_slice", *by]).withColumn("_last", F.col("_before") + F.col("_upto"))
+
+    def value_at(place: Column) -> Column:
+        return F.max(F.when((place > F.col("_last") - F.col("_c")) & (place <= F.col("_last")), F.col("_x")))
+
+    h = [F.lit(1.0) + F.lit(float(p)) * (F.col("_n") - 1) for p in probs]
+    ends = ranked.groupBy(*by, "_n").agg(*[value_at(end(x)).alias(f"_{k}{i}") for i, x in enumerate(h)
+                                           for k, end in (("lo", F.floor), ("hi", F.ceil))])
+    wide = ends.select(*by, *[(F.col(f"_lo{i}") + (x - F.floor(x)) * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(nm)
+                              for i, (x, nm) in enumerate(zip(h, names))])
     return sizes.join(wide, by, "left").select(*by, "n", *names)
 
 

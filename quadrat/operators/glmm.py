@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quadrat.functions.columns import log_factorial
 from quadrat.operators.glm import glm
-from quadrat.operators.site_logit import search
+from quadrat.operators.site_logit import gathered, search
 
 
 @dataclass
@@ -46,14 +46,15 @@ def logistic_glmm_laplace(df: DataFrame, y: str, predictors: list[str], group: s
     The rows are reduced to a summary per group, around slopes that a few passes bring to their
     final place; ``group`` is an integer column with a bounded number of values.
     """
-    frame = df.select(group, y, *predictors).persist()
+    frame = gathered(df, y, predictors, group)
     plain = glm(frame, y, predictors, "binomial").coefficients
     start = np.append(np.clip(np.nan_to_num(plain), -5, 5), math.log(0.5))
     groups, at, log_likelihood, _, converged = search(frame, y, predictors, group, start, laplace=True)
     frame.unpersist()
-    effects = groups.modes(groups.near(at[1:-1]), at[0], math.exp(at[-1]))[0] - at[0]
-    return GlmmFit("binomial", ["(Intercept)", *predictors], at[:-1], np.linalg.inv(groups.information(at)),
-                   math.exp(2 * at[-1]), log_likelihood, converged, dict(zip(groups.keys, effects.tolist())))
+    effects, information = groups.effects(at), groups.information(at)
+    groups.table.unpersist()
+    return GlmmFit("binomial", ["(Intercept)", *predictors], at[:-1], np.linalg.inv(information),
+                   math.exp(2 * at[-1]), log_likelihood, converged, effects)
 
 
 def _poisson_site_laplace(tau: float, ys: np.ndarray, ss: np.ndarray):

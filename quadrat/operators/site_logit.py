@@ -6,8 +6,8 @@ intercepts; the sums are kept as Chebyshev polynomials.  Any intercept distribut
 be integrated out, and slopes near the expansion point be tried, without the rows.  A search
 that moves far from that point takes another pass around the new one.
 
-Trials are independent, so tasks share them.  The summaries, some kilobytes for each group,
-go to every task: groups must be a bounded dimension, such as sites.
+The summaries, some kilobytes for each group, stay on the executors.  Every task tries all
+parameters on its own groups, and only the log-likelihoods reach the caller.
 """
 
 from __future__ import annotations
@@ -20,13 +20,14 @@ from math import factorial
 import numpy as np
 import pandas as pd
 from numpy.polynomial import chebyshev
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-
-from quadrat.operators.sums import summed
+from pyspark.sql import functions as F
 
 DEGREE = 64
 REACH = 10.0  # intercepts this far from the middle one are covered
 QUADRATURE = np.polynomial.hermite.hermgauss(15)
+AT_ONCE = 20_000  # pairs of a trial and a group that are worked on together
 
 
 def _powers(slopes: int, order: int) -> list[tuple[int, ...]]:
@@ -35,24 +36,25 @@ def _powers(slopes: int, order: int) -> list[tuple[int, ...]]:
 
 
 @dataclass
-class GroupSummaries:
-    keys: list[int]
+class Summaries:
+    """Summaries of some groups, in NumPy.  Trials are rows of ``theta``: mean intercept, slopes, log sd of the intercepts."""
+
     terms: np.ndarray  # [Taylor term in the slopes, Chebyshev coefficient in the intercept, group]
     order: int
     slopes: np.ndarray
     middle: float
 
     def near(self, slopes: np.ndarray) -> np.ndarray:
-        """Coefficients of the groups' log-likelihoods at other slopes."""
+        """Coefficients of the groups' log-likelihoods at other slopes: [coefficient, group, trial]."""
         d = slopes - self.slopes
-        weights = [np.prod(d[list(c)]) / np.prod([factorial(c.count(j)) for j in set(c)])
-                   for c in _powers(len(d), self.order)]
-        return np.tensordot(np.array(weights, float), self.terms, 1)
+        weights = [np.prod(d[:, list(c)], axis=1) / np.prod([factorial(c.count(j)) for j in set(c)])
+                   for c in _powers(d.shape[1], self.order)]
+        return np.tensordot(self.terms, np.array(weights, float), ([0], [0]))
 
-    def modes(self, poly: np.ndarray, mean: float, sd: float) -> tuple[np.ndarray, np.ndarray]:
+    def modes(self, poly: np.ndarray, mean: np.ndarray, sd: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every group's most likely intercept under a normal distribution, and the curvature there."""
         slope, bend = (chebyshev.chebder(poly, k, scl=1 / REACH) for k in (1, 2))
-        at = np.full(poly.shape[1], mean)
+        at = np.zeros(poly.shape[1:]) + mean
         for _ in range(30):
             x = self.scaled(at)
             curvature = 1 / sd ** 2 - np.minimum(chebyshev.chebval(x, bend, tensor=False), 0)
@@ -65,19 +67,21 @@ class GroupSummaries:
     def scaled(self, intercept: np.ndarray) -> np.ndarray:
         return np.clip((intercept - self.middle) / REACH, -1, 1)
 
-    def log_likelihood(self, theta: np.ndarray, laplace: bool) -> float:
-        """At (mean intercept, slopes, log sd of the intercepts), which are integrated out."""
-        mean, sd, poly = theta[0], np.exp(theta[-1]), self.near(theta[1:-1])
+    def log_likelihood(self, theta: np.ndarray, laplace: bool) -> np.ndarray:
+        """Of every trial, the intercepts integrated out."""
+        mean, sd, poly = theta[:, 0], np.exp(theta[:, -1]), self.near(theta[:, 1:-1])
         mode, curvature = self.modes(poly, mean, sd)
-        density = lambda a, p: chebyshev.chebval(self.scaled(a), p, tensor=False) - ((a - mean) / sd) ** 2 / 2
         if laplace:
-            return float((density(mode, poly) - np.log(sd) - np.log(curvature) / 2).sum())
-        nodes, weights = QUADRATURE
-        width = np.sqrt(2 / curvature)[:, None]
-        values = density(mode[:, None] + width * nodes, poly[:, :, None]) + nodes ** 2 + np.log(weights)
-        top = values.max(1, keepdims=True)
-        total = np.log(np.exp(values - top).sum(1)) + top[:, 0] + np.log(width[:, 0])
-        return float((total - np.log(sd) - np.log(2 * np.pi) / 2).sum())
+            value = chebyshev.chebval(self.scaled(mode), poly, tensor=False) - ((mode - mean) / sd) ** 2 / 2
+            return (value - np.log(sd) - np.log(curvature) / 2).sum(0)
+        nodes, weights = (v[:, None, None] for v in QUADRATURE)
+        width = np.sqrt(2 / curvature)
+        a = mode + width * nodes
+        values = chebyshev.chebval(self.scaled(a), poly[:, None], tensor=False) - ((a - mean) / sd) ** 2 / 2
+        values += nodes ** 2 + np.log(weights)
+        top = values.max(0)
+        total = np.log(np.exp(values - top).sum(0)) + top + np.log(width)
+        return (total - np.log(sd) - np.log(2 * np.pi) / 2).sum(0)
 
     def information(self, theta: np.ndarray) -> np.ndarray:
         """Information on intercept and slopes at the expansion point, the groups' intercepts at their modes."""
@@ -93,11 +97,58 @@ class GroupSummaries:
         return whole - (cross / curvature) @ cross.T
 
 
+@dataclass
+class GroupSummaries:
+    """The summaries of all groups, a cached table with one row for each: key and terms."""
+
+    table: DataFrame
+    order: int
+    slopes: np.ndarray
+    middle: float
+
+    def map(self, value: Callable[[np.ndarray, Summaries], pd.DataFrame], schema: str) -> pd.DataFrame:
+        """What ``value`` returns for the keys and summaries of every batch of groups."""
+        order, slopes, middle = self.order, self.slopes, self.middle
+
+        def found(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for f in frames:
+                if len(f):
+                    terms = np.frombuffer(b"".join(f["terms"])).reshape(len(f), -1, DEGREE)
+                    own = Summaries(np.ascontiguousarray(terms.transpose(1, 2, 0)), order, slopes, middle)
+                    yield value(f["key"].to_numpy(), own)
+
+        return self.table.mapInPandas(found, schema).toPandas()
+
+    def information(self, theta: np.ndarray) -> np.ndarray:
+        """Information on intercept and slopes at the expansion point."""
+        side = len(self.slopes) + 1
+        found = self.map(lambda _, own: pd.DataFrame({"place": np.arange(side ** 2), "value": own.information(theta).ravel()}),
+                         "place int, value double")
+        return found.groupby("place")["value"].sum().to_numpy().reshape(side, side)
+
+    def effects(self, theta: np.ndarray) -> dict[int, float]:
+        """Every group's most likely intercept, less the mean one."""
+        def value(keys: np.ndarray, own: Summaries) -> pd.DataFrame:
+            mode, _ = own.modes(own.near(theta[None, 1:-1]), theta[0], np.exp(theta[-1]))
+            return pd.DataFrame({"key": keys, "value": mode[:, 0] - theta[0]})
+
+        found = self.map(value, "key long, value double")
+        return dict(zip(found["key"].tolist(), found["value"].tolist()))
+
+
+def gathered(rows: DataFrame, y: str, xs: list[str], group: str) -> DataFrame:
+    """The model's columns, cached with the rows of a group side by side; a large group spans several partitions."""
+    parts = 2 * rows.sparkSession.sparkContext.defaultParallelism
+    return (rows.select(group, y, *xs).repartitionByRange(parts, group, F.xxhash64(y, *xs))
+            .sortWithinPartitions(group).persist(StorageLevel.MEMORY_AND_DISK))
+
+
 def summarize_groups(rows: DataFrame, y: str, xs: list[str], group: str, slopes: np.ndarray, middle: float,
                      order: int = 2) -> GroupSummaries:
     """Summaries of all groups around the given slopes; ``group`` is an integer column.
 
-    ``order`` (up to 4) is that of the Taylor polynomial in the slopes.
+    ``order`` (up to 4) is that of the Taylor polynomial in the slopes.  Rows from ``gathered``
+    spare the shuffle of many partial sums.
     """
     nodes = chebyshev.chebpts1(DEGREE)
     fit = np.linalg.inv(chebyshev.chebvander(nodes, DEGREE - 1))
@@ -110,23 +161,36 @@ def summarize_groups(rows: DataFrame, y: str, xs: list[str], group: str, slopes:
         derivatives = [own * eta - np.logaddexp(0, eta), own - share, -v, -v * (1 - 2 * share), -v * (1 - 6 * v)]
         return np.vstack([np.prod(x[:, list(c)], axis=1) @ derivatives[len(c)] for c in _powers(len(xs), order)])
 
-    sums = summed(rows.select(group, y, *xs), part, by=group)
-    terms = np.stack([v.reshape(-1, DEGREE) @ fit.T for v in sums.values()], 2)
-    return GroupSummaries(list(sums), terms, order, slopes, middle)
+    def partial(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            sums = {int(key): part(own) @ fit.T for key, own in f.groupby(group)}
+            yield pd.DataFrame({"key": list(sums), "terms": [v.tobytes() for v in sums.values()]})
+
+    def whole(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[int, np.ndarray] = {}
+        for f in frames:
+            for key, terms in zip(f["key"], f["terms"]):
+                totals[key] = totals.get(key, 0) + np.frombuffer(terms)
+        yield pd.DataFrame({"key": list(totals), "terms": [v.tobytes() for v in totals.values()]})
+
+    schema = "key long, terms binary"
+    table = (rows.select(group, y, *xs).mapInPandas(partial, schema)
+             .repartition(rows.sparkSession.sparkContext.defaultParallelism, "key").mapInPandas(whole, schema))
+    return GroupSummaries(table.persist(StorageLevel.MEMORY_AND_DISK), order, slopes, middle)
 
 
 def log_likelihoods(spark: SparkSession, groups: GroupSummaries, thetas: np.ndarray, laplace: bool = False) -> np.ndarray:
-    """The log-likelihood at every row of ``thetas``, computed by as many tasks as there are cores."""
-    shared = spark.sparkContext.broadcast((groups, thetas))
+    """The log-likelihood at every row of ``thetas``, summed over the groups by the tasks that hold them."""
+    shared = spark.sparkContext.broadcast(thetas)
 
-    def tried(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, places = shared.value
-        for f in frames:
-            yield pd.DataFrame({"id": f["id"], "value": [own.log_likelihood(places[k], laplace) for k in f["id"]]})
+    def value(keys: np.ndarray, own: Summaries) -> pd.DataFrame:
+        step = max(1, AT_ONCE // len(keys))
+        found = [own.log_likelihood(shared.value[at:at + step], laplace) for at in range(0, len(shared.value), step)]
+        return pd.DataFrame({"id": np.arange(len(shared.value)), "value": np.concatenate(found)})
 
-    tasks = min(len(thetas), spark.sparkContext.defaultParallelism)
-    found = spark.range(0, len(thetas), 1, tasks).mapInPandas(tried, "id long, value double").toPandas()
-    return found.sort_values("id")["value"].to_numpy()
+    found = groups.map(value, "id int, value double")
+    shared.unpersist()
+    return found.groupby("id")["value"].sum(min_count=1).to_numpy()
 
 
 def climb(value: Callable[[np.ndarray], np.ndarray], start: np.ndarray, steps: int = 30,
@@ -161,10 +225,12 @@ def search(rows: DataFrame, y: str, xs: list[str], group: str, start: np.ndarray
     """The most likely (mean intercept, slopes, log sd), with ``prior`` added to the log-likelihood.
 
     Alternates passes over the rows with searches around their slopes, until those stay put.
-    Returns the last summaries and what ``climb`` found.
+    Returns the last summaries, whose table the caller unpersists, and what ``climb`` found.
     """
-    at = np.array(start, float)
+    at, groups = np.array(start, float), None
     for _ in range(8):
+        if groups:
+            groups.table.unpersist()
         groups = summarize_groups(rows, y, xs, group, at[1:-1], at[0])
         value = lambda t: log_likelihoods(rows.sparkSession, groups, t, laplace) + (prior(t) if prior else 0)
         found = climb(value, at)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from quadrat.functions import distributions as D
 from quadrat.operators.gram import gram
-from quadrat.operators.site_logit import log_likelihoods, search, summarize_groups
+from quadrat.operators.site_logit import gathered, log_likelihoods, search, summarize_groups
 from quadrat.plans.common import small_frame
 from quadrat.plans.presence import Z_TERMS, model_frame
 from quadrat.plans.surveys import distinct_surveys
@@ -275,10 +275,11 @@ def bayes_hier_logistic(spark: SparkSession, data_dir: str, draws: int = 4000) -
     def prior(t: np.ndarray) -> np.ndarray:  # of the logarithm of sigma_site
         return -t[:, 0] ** 2 / 4 - (t[:, 1:-1] ** 2).sum(1) / 10 - np.exp(t[:, -1]) + t[:, -1]
 
-    frame = model_frame(spark, data_dir)
-    _, mean, _, bend, _ = search(frame, "presence", Z_TERMS, "site_id", np.zeros(2 + len(Z_TERMS)), False, prior)
+    plots = model_frame(spark, data_dir)
+    frame = gathered(plots, "presence", Z_TERMS, "site_id")
+    near, mean, _, bend, _ = search(frame, "presence", Z_TERMS, "site_id", np.zeros(2 + len(Z_TERMS)), False, prior)
+    near.table.unpersist()
     groups = summarize_groups(frame, "presence", Z_TERMS, "site_id", mean[1:-1], mean[0], order=4)
-    frame.unpersist()
     sizes, axes = np.linalg.eigh(bend)
     cov = axes / np.maximum(sizes, 1e-2) @ axes.T
     rng, df, p = np.random.default_rng(HIER_SEED), 6, len(mean)
@@ -292,6 +293,8 @@ def bayes_hier_logistic(spark: SparkSession, data_dir: str, draws: int = 4000) -
         weight /= weight.sum()
         mean = weight @ t
         cov = 1.1 * ((t - mean) * weight[:, None]).T @ (t - mean) + 1e-10 * np.eye(p)
+    for used in (groups.table, frame, plots):
+        used.unpersist()
     t[:, -1] = np.exp(t[:, -1])
     rows = []
     for name, x in zip(HIER_PARAMETERS, t.T):

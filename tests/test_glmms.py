@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from quadrat.operators.glmm import logistic_glmm_laplace, poisson_glmm_laplace
@@ -78,6 +79,24 @@ def test_site_intercepts_are_integrated_out(spark, sf_small):
         assert value == pytest.approx(total, abs=1e-3)
 
 
+def test_caller_gets_no_summaries_of_groups(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    site, x = np.arange(6000) % 300, rng.normal(size=6000)
+    seen = rng.random(6000) < 1 / (1 + np.exp(-x - rng.normal(size=300)[site]))
+    frame = spark.createDataFrame(pd.DataFrame({"site": site, "seen": seen.astype(float), "x": x}))
+    cells, whole = [], type(frame).toPandas
+
+    def counted(self):
+        found = whole(self)
+        cells.append(found.size)
+        return found
+
+    monkeypatch.setattr(type(frame), "toPandas", counted)
+    fit = logistic_glmm_laplace(frame, "seen", ["x"], "site")
+    assert fit.converged and len(fit.effects) == 300 and abs(fit.beta[1] - 1) < 0.15
+    assert max(cells) < 10 * 300
+
+
 def test_hierarchical_posterior_is_near_a_random_walk(spark, sf_small):
     """A Metropolis walk over all intercepts and parameters, which shares nothing with the tested method."""
     pdf = model_frame(spark, sf_small).select("site_id", "presence", *Z_TERMS).toPandas()

@@ -5,7 +5,8 @@ import pandas as pd
 import pytest
 
 from quadrat.functions.draws import bootstrap_counts, mix
-from quadrat.operators.spatial import correlogram_band
+from quadrat.operators import spatial
+from quadrat.operators.spatial import correlogram, correlogram_band
 from quadrat.plans import presence as PR
 from quadrat.plans import surveys as S
 from tests.oracle import assert_matches
@@ -119,3 +120,33 @@ def test_held_out_sites(spark, sf_mid):
 def test_separated_folds_have_no_fit(spark):
     rows = spark.createDataFrame([(i % 2 + 1, float(i), int(i > 9)) for i in range(20)], "fold int, x double, y int")
     assert PR.held_out_logits(rows, "y", ["x"], 2) == [None, None]
+
+
+def test_correlogram_of_dense_points_equals_brute_force(spark):
+    rng = np.random.default_rng(7)
+    at = np.round(np.vstack([rng.normal(0, 60, (2500, 2)), rng.normal((900, -300), 9, (1500, 2))]), 1)
+    at[:50] = at[50:100]  # several points in one place
+    z, n = rng.normal(size=4000) + 0.5, 4000
+    points = spark.createDataFrame(pd.DataFrame({"id": np.arange(n), "x": at[:, 0], "y": at[:, 1], "z": z}))
+    i, j = np.triu_indices(n, 1)
+    d = np.sqrt((at[i, 0] - at[j, 0]) ** 2 + (at[i, 1] - at[j, 1]) ** 2)
+    k = np.where(d <= 1000, np.maximum(1, np.ceil(d / 50)), 0).astype(int)
+    pairs, lengths, products = (np.bincount(k, w) for w in (None, d, z[i] * z[j]))
+    for block in (50_000, 700):
+        found = {r.bin: r for r in correlogram(points, "id", "x", "y", "z", 1000.0, 50.0, block).collect()}
+        assert sorted(found) == [b for b in range(1, len(pairs)) if pairs[b]]
+        for b, r in found.items():
+            assert r.pairs == pairs[b]
+            assert r.mean_distance == pytest.approx(lengths[b] / pairs[b], rel=1e-9)
+            assert r.correlation == pytest.approx(products[b] / pairs[b], abs=1e-9)
+
+
+def test_most_pairs_of_dense_points_are_not_compared(monkeypatch):
+    xy = np.random.default_rng(1).uniform(0, 1000, (20_000, 2))
+    f = pd.DataFrame({"id": np.arange(20_000), "x": xy[:, 0], "y": xy[:, 1]})
+    compared, plain = [], spatial.distances
+    monkeypatch.setattr(spatial, "distances", lambda a, b: compared.append(len(a) * len(b)) or plain(a, b))
+    own = spatial.leaves(f, lambda f: np.ones((len(f), 1)), 200)
+    total, lengths = np.zeros((1, 1)), np.zeros(1)
+    spatial.add_pairs(own, own, np.array([2000.0]), total, lengths)
+    assert total[0, 0] == 20_000 * 19_999 / 2 and sum(compared) < 0.7 * total[0, 0]

@@ -150,3 +150,21 @@ def test_most_pairs_of_dense_points_are_not_compared(monkeypatch):
     total, lengths = np.zeros((1, 1)), np.zeros(1)
     spatial.add_pairs(own, own, np.array([2000.0]), total, lengths)
     assert total[0, 0] == 20_000 * 19_999 / 2 and sum(compared) < 0.7 * total[0, 0]
+
+
+def test_most_resampled_pairs_of_dense_points_are_not_compared(monkeypatch):
+    rng = np.random.default_rng(3)
+    xy = np.vstack([rng.uniform(0, 100, (600, 2)), rng.uniform(0, 100, (500, 2)) + [130, 0]])
+    f = pd.DataFrame({"id": np.arange(1100), "x": xy[:, 0], "y": xy[:, 1]})
+    v = rng.poisson(1, (1100, 7)).astype(np.float32)
+    compared, plain = [], spatial.distances
+    monkeypatch.setattr(spatial, "distances", lambda a, b: compared.append(len(a) * len(b)) or plain(a, b))
+    one, two = (spatial.leaves(own, lambda own: v[own.index], 16) for own in (f[:600], f[600:]))
+    edges, total = spatial.bin_edges(200.0, 100.0), np.zeros((3, 7))
+    for a, b in ((one, one), (two, two), (one, two)):
+        spatial.add_resampled_pairs(a, b, edges, total)
+    i, j = np.triu_indices(1100, 1)
+    place = np.searchsorted(edges, np.hypot(*(xy[i] - xy[j]).T))
+    for k in (0, 1):
+        assert total[k] == pytest.approx((v[i] * v[j])[place == k].sum(0, dtype=float), rel=1e-6)
+    assert sum(compared) < 0.5 * len(i)
